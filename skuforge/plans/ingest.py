@@ -24,6 +24,7 @@ from ..operators.catalog import (
 )
 from ..operators.normalize import BUILT_IN, normalize_routed
 from ..operators.responses import decode
+from ..session import materialize
 from ..sources.tables import CATALOG_FIELDS, once_per_seq
 
 CAPTURE_COLUMNS = ["seq", "namespace", "run_id", "url", "fetched_at", "proxy_id", "status_code", "body", "error"]
@@ -53,7 +54,7 @@ class IngestPlan:
 
 def plan_ingest(captures: DataFrame, catalog: DataFrame, mappings=BUILT_IN) -> IngestPlan:
     """Plan the ingestion of ``captures`` onto ``catalog`` (the state before)."""
-    norm = normalized_captures(captures, mappings)
+    norm = materialize(normalized_captures(captures, mappings))
     valid = capture_versions(norm.filter(F.col("pre_reason").isNull()))
     valid = with_url_conflicts(valid, catalog)
     conflict = F.col("owner_sku") != F.col("sku")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results, whatever the cluster defaults:
 # timestamps are read and written as UTC wall time, and a JSON object with a
@@ -41,21 +42,46 @@ def build_session(master: str | None = None, app: str = "skuforge", **conf: str)
     return prepare(builder.getOrCreate())
 
 
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """``spark.checkpoint.dir`` as the cluster configured it, or None."""
+    sc = spark.sparkContext
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or sc.getConf().get("spark.checkpoint.dir", None)
+        or sc.getCheckpointDir()
+    )
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs cut lineage and keep streaming state only below this folder, so it must
     be on storage every executor and the driver can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = configured_checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints and state"
         )
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once for several consumers and cut its lineage.
+
+    With ``spark.checkpoint.dir`` set, the rows are written there by a reliable
+    checkpoint, which survives lost executors.  Without it the rows are
+    persisted in memory and on disk; a lost block is recomputed from lineage.
+    """
+    spark = df.sparkSession
+    if configured_checkpoint_dir(spark):
+        checkpoint_root(spark)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
