@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results, whatever the cluster defaults:
@@ -17,7 +18,13 @@ REQUIRED_CONF = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings in REQUIRED_CONF to a session and return it."""
+    """Apply the settings in REQUIRED_CONF to a session and return it.
+
+    Python functions of this package that run inside tasks (Arrow UDFs, the
+    proxy replay) are sent to executors by value, so executors need no
+    installed copy of the package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
