@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.catalog import INSERTED, UPDATED, catalog_versions
-from ..operators.normalize import BUILT_IN, ENVELOPE, FLAT, NESTED
+from ..operators.normalize import BUILT_IN, ENVELOPE, FLAT, NESTED, SiteMapping, flat_fields, vstr
 from ..operators.responses import classify_blocks as add_block_type
 from ..operators.responses import decoded_payloads
 from ..session import prepare
@@ -182,3 +182,22 @@ def catalog_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("price_amount").alias("max_price"),
         F.avg("price_amount").alias("avg_price"),
     )
+
+
+def _corallane_fields(st, v, url):
+    """A user mapping: the flat layout, labelled with its own source site."""
+    fields = flat_fields(st, v, url)
+    fields["source_site"] = vstr("corallane")
+    return fields
+
+
+# An added site mapping, registered ahead of the built-in ones.
+CORALLANE = SiteMapping("corallane", lambda url: url.contains("corallane.example"), _corallane_fields)
+
+
+def custom_normalizer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized captures with a user-registered mapping ahead of the built-in ones."""
+    mappings = (CORALLANE,) + BUILT_IN
+    df = _normalized(spark, data_dir, mappings)
+    names = F.element_at(F.array(*[F.lit(m.name) for m in mappings]), F.col("_route") + 1)
+    return df.select("seq", names.alias("mapping"), *CATALOG_FIELDS, "error")

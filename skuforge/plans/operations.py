@@ -13,6 +13,77 @@ from ..session import prepare
 from ..sources.tables import read_log, read_table
 
 
+# Attempt counters per run, written independently in SQL.
+RUN_STATS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM attempt_log)
+SELECT run_id,
+       count(*) FILTER (WHERE status <> 'empty') AS attempts,
+       count(*) FILTER (WHERE status = 'success') AS successes,
+       count(*) FILTER (WHERE status = 'failed') AS failures,
+       count(*) FILTER (WHERE status = 'empty') AS empty_polls
+FROM a GROUP BY run_id
+"""
+
+# Outcomes per namespace and UTC clock hour.
+HOURLY_OUTCOMES_SQL = """
+WITH a AS (SELECT DISTINCT * FROM attempt_log)
+SELECT namespace, date_trunc('hour', ts) AS hour,
+       count(*) FILTER (WHERE status <> 'empty') AS attempts,
+       count(*) FILTER (WHERE status = 'success') AS successes,
+       count(*) FILTER (WHERE status = 'failed') AS failures,
+       count(*) FILTER (WHERE status = 'empty') AS empty_polls,
+       CASE WHEN count(*) FILTER (WHERE status IN ('success', 'failed')) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE status = 'failed')
+                 / count(*) FILTER (WHERE status IN ('success', 'failed')) END AS failure_rate
+FROM a GROUP BY namespace, date_trunc('hour', ts)
+"""
+
+# Failed attempts per namespace and reason with their share.
+FAILURE_REASON_MIX_SQL = """
+WITH f AS (SELECT DISTINCT * FROM attempt_log WHERE status = 'failed')
+SELECT namespace, reason, count(*) AS failures,
+       count(*) * 1.0 / sum(count(*)) OVER (PARTITION BY namespace) AS share
+FROM f GROUP BY namespace, reason
+"""
+
+# Per URL attempt counts, first success and last status.
+URL_ATTEMPT_COUNTS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM attempt_log WHERE url IS NOT NULL)
+SELECT url,
+       count(*) FILTER (WHERE status <> 'empty') AS attempts,
+       count(*) FILTER (WHERE status = 'success') AS successes,
+       count(*) FILTER (WHERE status = 'failed') AS failures,
+       min(ts) FILTER (WHERE status = 'success') AS first_success_at,
+       arg_max(status, seq) AS last_status,
+       arg_max(reason, seq) AS last_reason
+FROM a GROUP BY url
+"""
+
+# Proxy events by reason, counted per configured proxy.
+PROXY_SUCCESS_RATE_SQL = """
+WITH a AS (SELECT DISTINCT * FROM attempt_log
+           WHERE proxy_id IS NOT NULL AND proxy_id <> 'direct://'),
+ev AS (
+  SELECT proxy_id,
+         CASE WHEN status = 'success' THEN 1
+              WHEN status = 'failed' AND reason = 'no_proxy' THEN 0
+              WHEN status = 'failed' AND reason = 'invalid_json' THEN 1
+              WHEN status = 'failed' AND reason IN ('empty_payload', 'normalize_error', 'missing_sku',
+                                                    'bad_type', 'url_conflict') THEN 1
+              ELSE 0 END AS s,
+         CASE WHEN status = 'failed' AND coalesce(reason, '') NOT IN
+                   ('no_proxy', 'empty_payload', 'normalize_error', 'missing_sku', 'bad_type', 'url_conflict')
+              THEN 1 ELSE 0 END AS f
+  FROM a),
+c AS (SELECT proxy_id, sum(s) AS s, sum(f) AS f FROM ev GROUP BY proxy_id)
+SELECT p.proxy_id, coalesce(c.s, 0) AS successes, coalesce(c.f, 0) AS failures,
+       CASE WHEN coalesce(c.s, 0) + coalesce(c.f, 0) = 0 THEN 100.0
+            ELSE 100.0 * c.s / (c.s + c.f) END AS success_rate
+FROM proxy_pool p LEFT JOIN c USING (proxy_id)
+WHERE p.proxy_id <> 'direct://'
+"""
+
+
 def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return read_log(spark, data_dir, "attempt_log")

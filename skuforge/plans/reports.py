@@ -15,6 +15,23 @@ from .discovery import documents
 from .ingest import plan_ingest
 
 
+# Repeated deliveries per log, written independently in SQL.
+DELIVERY_DUPLICATES_SQL = """
+WITH t AS (
+  SELECT 'api_responses' AS table_name, seq, count(*) AS n, count(DISTINCT to_json(r)) AS v
+  FROM api_responses r GROUP BY seq
+  UNION ALL
+  SELECT 'frontier_log', seq, count(*), count(DISTINCT to_json(r)) FROM frontier_log r GROUP BY seq
+  UNION ALL
+  SELECT 'attempt_log', seq, count(*), count(DISTINCT to_json(r)) FROM attempt_log r GROUP BY seq)
+SELECT table_name, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_seq,
+       (sum(n) - count(*))::BIGINT AS redelivered,
+       count(*) FILTER (WHERE n > 1)::BIGINT AS repeated_seq,
+       count(*) FILTER (WHERE v > 1)::BIGINT AS conflicting_seq
+FROM t GROUP BY table_name
+"""
+
+
 def _plan(spark: SparkSession, data_dir: str):
     prepare(spark)
     return plan_ingest(read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "product_catalog"))

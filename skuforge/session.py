@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import tempfile
 import uuid
 
 from pyspark import StorageLevel, cloudpickle
@@ -66,6 +67,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     be on storage every executor and the driver can reach.
     """
     root = configured_checkpoint_dir(spark)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode the driver's disk is the whole cluster's storage.
+        root = tempfile.mkdtemp(prefix="skuforge-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints and state"
