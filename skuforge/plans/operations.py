@@ -54,8 +54,8 @@ SELECT url,
        count(*) FILTER (WHERE status = 'success') AS successes,
        count(*) FILTER (WHERE status = 'failed') AS failures,
        min(ts) FILTER (WHERE status = 'success') AS first_success_at,
-       arg_max(status, seq) AS last_status,
-       arg_max(reason, seq) AS last_reason
+       arg_max({'status': status, 'reason': reason}, seq).status AS last_status,
+       arg_max({'status': status, 'reason': reason}, seq).reason AS last_reason
 FROM a GROUP BY url
 """
 
