@@ -17,6 +17,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def lower(text: str) -> str:
+    """Lower case, sign by sign, so that every sign keeps its place."""
+    lowered = text.lower()
+    return lowered if len(lowered) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
 class WordHasher:
     """Hashes the words of texts: runs of letters, digits and combining marks, in lower case.
 
@@ -38,7 +44,7 @@ class WordHasher:
 
     def spans(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Running character hash, first and end character of every word, and each text's first word (with a final total)."""
-        lowered = [t.lower() for t in texts]
+        lowered = [lower(t) for t in texts]
         chars = np.frombuffer(("\n".join(lowered) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
         inside = np.zeros(len(chars) + 1, np.int8)
         inside[1:] = self.is_word[np.minimum(chars, 0x10000)]
