@@ -125,12 +125,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """The documents without the passages that another one keeps; those of which only white space is left go."""
     cuts = repeated_passages(docs).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
-    rest = """array_join(transform(
-        arrays_zip(concat(array(0), cuts.end) as a, concat(cuts.start, array(length(text))) as b),
-        x -> substring(text, x.a + 1, x.b - x.a)), '')"""
-    cut = docs.withColumnRenamed("doc_id", "own_id").join(cuts.withColumnRenamed("doc_id", "cut_id"), F.col("own_id") == F.col("cut_id"), "left")
-    cut = cut.withColumnRenamed("own_id", "doc_id").withColumn("text", F.when(F.col("cuts").isNull(), F.col("text")).otherwise(F.expr(rest)))
-    return cut.where("cuts is null or text rlike '\\\\S'").select(docs.columns)
+    rest = "zip_with(concat(array(0), cuts.end), concat(cuts.start, array(length(row.text))), (a, b) -> substring(row.text, a + 1, b - a))"
+    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(F.array_join(F.expr(rest), "")).alias("text")
+    rows = docs.select(F.struct("*").alias("row")).join(cuts, F.col("row.doc_id") == cuts["doc_id"], "left").where(F.col("cuts").isNull() | F.array_join(F.expr(rest), "").rlike(r"\S"))
+    return rows.select(*(text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
