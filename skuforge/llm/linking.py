@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skuforge.llm.components import components
@@ -22,26 +22,36 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -
     returns those that are similar, with any further columns.
 
     Buckets of up to four items compare all pairs. In a larger one every item meets
-    one pivot at first. Only where items are then still in different components do
-    sixteen times as many pivots follow, up to all items, and meet the items outside
-    of their own component. So a bucket of copies costs one pair for each item, and
-    no link that could join two components is left out.
+    one pivot at first: the item whose own buckets are the fullest, which is close to
+    most others. Only where items are then still in different components do sixteen
+    times as many pivots follow, up to all items, and meet the items outside of their
+    own component. So a bucket of copies costs one pair for each item, and no link
+    that could join two components is left out.
     """
     members = saved(members.select("bucket", "node").where("bucket is not null and node is not null").distinct(), "members")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.struct(F.xxhash64("node"), "node")).alias("first")).where("size > 1")
-    members = saved(members.join(sizes, "bucket").select("bucket", "node", "size", (F.col("first.node") == F.col("node")).alias("is_first")), "members")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = members.join(sizes, "bucket")
+    fullness = members.groupBy("node").agg(F.sum("size").alias("fullness"))
+    members = saved(members.join(fullness, "node"), "members")
+    first = members.groupBy("bucket").agg(F.max(F.struct("fullness", "node")).alias("first"))
+    members = saved(members.join(first, "bucket").select("bucket", "node", "size", (F.col("first.node") == F.col("node")).alias("is_first")), "members")
+
+    def is_pivot(pivots: int) -> Column:
+        drawn = F.pmod(F.xxhash64("node", F.lit(7)), F.lit(_SPAN)) * F.col("size") < float(pivots) * _SPAN
+        return F.col("is_first") | (F.col("size") <= SMALL) | (drawn if pivots > 1 else F.lit(False))
+
     open_members = members.withColumn("component", F.col("node"))
     pivots, links, groups = 1, None, None
     while True:
-        drawn = F.pmod(F.xxhash64("node", F.lit(7)), F.lit(_SPAN)) * F.col("size") < float(pivots) * _SPAN
-        chosen = open_members.where(F.col("is_first") | (F.col("size") <= SMALL) | (drawn if pivots > 1 else F.lit(False)))
-        chosen = chosen.select("bucket", F.col("node").alias("pivot"), F.col("component").alias("pivot_component"))
-        pairs = open_members.join(chosen, "bucket").where("component <> pivot_component").select(F.least("node", "pivot").alias("u"), F.greatest("node", "pivot").alias("v")).distinct()
+        # Pivots of earlier rounds have met all items of their buckets.
+        fresh = open_members.where(~is_pivot(pivots // GROWTH)) if pivots > 1 else open_members
+        chosen = fresh.where(is_pivot(pivots)).select("bucket", F.col("node").alias("pivot"), F.col("component").alias("pivot_component"))
+        pairs = fresh.join(chosen, "bucket").where("component <> pivot_component").select(F.least("node", "pivot").alias("u"), F.greatest("node", "pivot").alias("v")).distinct()
         found = saved(verify(pairs), "links")
         links = found if links is None else links.union(found)
         groups = saved(components(links), "components")
         # A bucket is done when all its items were pivots, or are in one component.
-        rest = members.where((F.col("size") > max(SMALL, pivots)) if pivots > 1 else (F.col("size") > SMALL))
+        rest = members.where(F.col("size") > max(SMALL, pivots if pivots > 1 else 0))
         named = rest.join(groups.select("node", F.col("component").alias("joined")), "node", "left").withColumn("component", F.coalesce("joined", "node")).drop("joined")
         undone = named.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("bucket")
         open_members = saved(named.join(undone, "bucket"), "members")
