@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skuforge.llm.storage import read, slices, texts_of
@@ -90,7 +90,7 @@ def loss_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     Both models are 5-gram models over the same characters: a context's counts are
     smoothed over all signs that ever follow it in the corpus. They are matched in
-    size too, as the corpus counts are scaled to the target's total. Every text counts,
+    size too, as the corpus counts are scaled to the length of the target's texts. Every text counts,
     in blocks of texts: a block sends each different 5-gram once, with its counts, and
     gets its losses back, so no task holds more than the 5-grams of its own block.
 
@@ -98,23 +98,22 @@ def loss_differences(docs: DataFrame, target: DataFrame) -> DataFrame:
     the target model is uniform. Repeated rows give repeated results.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK + 1
+    wanted = target.select(F.col("doc_id").cast("bigint").alias("target_id")).where("target_id is not null").distinct()
+    lengths = docs.select("doc_id", F.length("text").alias("length")).join(wanted, F.col("doc_id") == F.col("target_id"), "left")
+    total, inside = lengths.agg(F.sum("length"), F.sum(F.when(F.col("target_id").isNotNull(), F.col("length")))).first()
+    blocks, share = (total or 0) // BLOCK + 1, (inside or 0) / (total or 1)
     numbered = lambda column: F.pmod(F.xxhash64(column), F.lit(blocks))
     texts = docs.withColumn("block", numbered(F.coalesce("doc_id", F.xxhash64("text"))))
-    wanted = target.select(F.col("doc_id").cast("bigint").alias("target_id")).where("target_id is not null").distinct().withColumn("block", numbered(F.col("target_id")))
+    wanted = wanted.withColumn("block", numbered(F.col("target_id")))
     counted = texts.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(count_block, "block bigint, gram bigint, n bigint, n_target bigint")
-    counted = counted.repartition("gram")
-    totals = counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-    context = F.shiftrightunsigned("gram", SIGN_BITS).alias("context")
-    contexts = totals.groupBy(context).agg(F.sum("n").alias("all"), F.sum("n_target").alias("all_target"), F.count("*").alias("signs"))
-    mass = totals.agg((F.sum("n_target") / F.sum("n")).alias("share"))
-    log_share = lambda n, total: (-F.log((n + 1) / (total + F.col("signs")))).cast("float")
-    losses = totals.withColumn("context", context).join(contexts, "context").join(F.broadcast(mass)).select(
-        "gram",
-        log_share(F.col("n_target"), F.col("all_target")).alias("target_loss"),
-        log_share(F.col("n") * F.col("share"), F.col("all") * F.col("share")).alias("corpus_loss"),
-    )
-    answers = counted.select("block", "gram").join(losses, "gram").select("block", "gram", "target_loss", "corpus_loss")
+    # One shuffle brings all counts of a context together, sorted by gram.
+    counted = counted.withColumn("context", F.shiftrightunsigned("gram", SIGN_BITS))
+    context, gram = Window.partitionBy("context"), Window.partitionBy("context", "gram")
+    new_sign = (F.row_number().over(gram.orderBy("gram")) == 1).cast("int")
+    summed = counted.select("block", "gram", "context", "n", "n_target", F.sum("n").over(gram).alias("all"), F.sum("n_target").over(gram).alias("all_target"), new_sign.alias("new"))
+    over_context = lambda column: F.sum(column).over(context)
+    loss = lambda column, own, scale: (-F.log((F.col(own) * scale + 1) / (over_context(column) * scale + over_context("new")))).cast("float")
+    answers = summed.select("block", "gram", loss("n_target", "all_target", 1.0).alias("target_loss"), loss("n", "all", share).alias("corpus_loss"))
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score_block, "doc_id bigint, n_tokens bigint, target_loss double, corpus_loss double, loss_difference double"
     )

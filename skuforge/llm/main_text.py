@@ -118,7 +118,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     kept = pages.select("page_id", "url")
-    return pages.select("page_id", "url", "html").mapInArrow(run, kept.schema.add("text", "string").add("n_chars", "bigint"))
+    return pages.select("page_id", "url", "html").mapInArrow(run, kept.schema.add("text", "string").add("n_chars", "long"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def test_equals_plain_models(spark):
 
     corpus = Counter(g for t in TEXTS.values() for g in grams(t))
     inside = Counter(g for i in (1, 2) for g in grams(TEXTS[i]))
-    share = inside.total() / corpus.total()
+    share = sum(len(TEXTS[i]) for i in (1, 2)) / sum(len(t or "") for t in TEXTS.values())
 
     def loss(counts, scale, gram):
         after = [g for g in corpus if g[0] == gram[0]]
