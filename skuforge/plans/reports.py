@@ -177,9 +177,11 @@ def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plain(price) -> F.Column:
-    """A price as plain decimal text (no exponent, no trailing zeros)."""
-    text = F.regexp_replace(F.regexp_replace(price.cast("decimal(38,12)").cast("string"), r"(\.\d*?)0+$", "$1"), r"\.$", "")
-    return F.coalesce(text, price.cast("string"))
+    """A price as plain decimal text (no exponent, no trailing zeros), however great or small."""
+    usual = price.try_cast("decimal(38,12)").cast("string")
+    size = F.abs(price)
+    text = F.when((size < 1e15) & ((size >= 1e-3) | (size == 0)), usual).when(price.isNotNull(), F.format_string("%.330f", price))
+    return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

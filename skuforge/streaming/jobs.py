@@ -1,6 +1,6 @@
 """Streaming versions of the crawl jobs.
 
-Every job reads its table folder as a file stream (files named ``<table>*.parquet``,
+Every job reads its table as a file stream (files or folders named ``<table>*.parquet``,
 declared schema), keeps its progress in a checkpoint and writes results with
 ``foreachBatch`` to a folder keyed by micro-batch id.  A retried micro-batch
 overwrites its own folder, so restarts never double count; readers take the
@@ -25,11 +25,11 @@ from ..sources.tables import SCHEMAS, read_table
 
 
 def stream_of(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table folder as a stream: every ``<name>*.parquet`` file, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A table as a stream, oldest files first: each ``<name>*.parquet`` is a file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def _snapshot_writer(out_dir: str):

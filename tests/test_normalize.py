@@ -19,7 +19,7 @@ def _normalize(spark, rows):
 
 def test_envelope_fallbacks(spark):
     got = _normalize(spark, [
-        (ENV + "688908", {"status": "ok", "response": {"name": "A", "url": "/some/p/688908?pps=2", "final_price": 0,
+        (ENV + "40417", {"status": "ok", "response": {"name": "Rose Balm", "url": "/rose-balm/p/40417?pps=7", "final_price": 0,
                                                        "price": 12, "in_stock": None, "is_in_stock": True,
                                                        "availability": "limited"}}),
         (ENV + "77", {"status": "error", "response": None}),
@@ -29,11 +29,11 @@ def test_envelope_fallbacks(spark):
                                   "images": ["a.jpg", "b.jpg"], "currency": ""}}),
     ])
     a = got[0]
-    assert a.sku == "mirakart-688908"
-    assert a.product_url == "https://www.mirakart.example/some/p/688908?pps=2"
+    assert a.sku == "mirakart-40417"
+    assert a.product_url == "https://www.mirakart.example/rose-balm/p/40417?pps=7"
     assert a.price_amount == 12.0
     assert a.availability_status == "limited"
-    assert a.source_site == "mirakart" and a.source_product_id == "688908"
+    assert a.source_site == "mirakart" and a.source_product_id == "40417"
     b = got[1]
     assert b.sku == "mirakart-77" and b.product_url == "https://www.mirakart.example/p/77"
     assert b.brand is None and b.currency == "INR"

@@ -13,12 +13,12 @@ def _reasons(spark, rows):
 
 def test_block_types_follow_rule_order(spark):
     got = _reasons(spark, [
-        (1, 429, "{}", None),
-        (2, 200, "Please solve CAPTCHA", None),
-        (3, 200, "<html><body>Oops</body></html>", None),
-        (4, 200, '{"ok": true}', None),
+        (1, 429, "come back later", None),
+        (2, 200, "One more step: type the letters of the Captcha", None),
+        (3, 200, "<html lang='en'><title>Lumenbox - lamps and light</title></html>", None),
+        (4, 200, '[{"sku": "L-17", "price": 4}]', None),
         (5, 200, '{"note": "<html-safe>"}', None),
-        (6, 403, "<html>Access Denied</html>", None),
+        (6, 403, "<h1>15</h1> Access denied for your network", None),
         (7, 403, "nope", None),
         (8, 200, '{"hint": "no reCAPTCHA here"}', None),
         (9, 404, "  <!DOCTYPE html><p>", None),

@@ -43,3 +43,11 @@ def test_stream_run_stats_equals_batch(spark, data_root, scratch):
     got = run_stats_stream(spark, data, f"{scratch}/out", f"{scratch}/ckpt")
     want = run_stats(once_per_seq(read_table(spark, src, "attempt_log")))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_stream_reads_tables_of_several_parts(spark, data_root, scratch):
+    attempts = spark.read.parquet(f"{data_root}/sf0.001/attempt_log.parquet")
+    attempts.repartition(5).write.parquet(f"{scratch}/attempt_log.parquet")
+    got = run_stats_stream(spark, scratch, f"{scratch}/out", f"{scratch}/progress")
+    want = run_stats(attempts.dropDuplicates(["seq"]))
+    assert sorted(map(tuple, got.select(want.columns).collect())) == sorted(map(tuple, want.collect()))
