@@ -12,10 +12,38 @@ from skuforge.llm.storage import saved
 
 SMALL = 4
 GROWTH = 16
+BLOCK_ITEMS, BLOCK_BYTES = 128, 16 << 20
 _SPAN = 1 << 30
 
 
-def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def tiles(members: DataFrame) -> DataFrame:
+    """Cut buckets into pairs of blocks, so that items of different components meet in a bounded group.
+
+    ``members`` has rows (bucket, node, component, bytes). Blocks hold about 128 items and
+    16 MB. The items of a bucket's largest component need not meet each other: their
+    blocks are only paired with those of the other items. Adds the pair of blocks, ``tile``,
+    and whether the item is of its second block, ``second`` (null: the tile is one block with itself).
+    """
+    by_component = members.groupBy("bucket", "component").agg(F.count("*").alias("items"), F.sum("bytes").alias("bytes"))
+    blocks = lambda items, size: F.ceil(F.greatest(items / BLOCK_ITEMS, size / BLOCK_BYTES)).cast("int")
+    main = by_component.groupBy("bucket").agg(
+        F.max_by("component", F.struct("items", "component")).alias("main"), F.sum("items").alias("items"), F.sum("bytes").alias("all_bytes"),
+        F.max(F.struct("items", "component", "bytes")).alias("most"),
+    )
+    main = main.select("bucket", "main", blocks(F.col("most.items"), F.col("most.bytes")).alias("mains"), F.greatest(blocks(F.col("items") - F.col("most.items"), F.col("all_bytes") - F.col("most.bytes")), F.lit(1)).alias("others"))
+    rows = members.join(main, "bucket").withColumn("is_main", F.col("component") == F.col("main"))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("node", F.lit(5)), F.when(F.col("is_main"), F.col("mains")).otherwise(F.col("others"))).cast("int"))
+    met = F.expr(
+        """if(is_main,
+            transform(sequence(0, others - 1), o -> struct(struct(o as a, others + block as b) as tile, true as second)),
+            concat(
+                transform(sequence(0, others - 1), o -> struct(struct(least(o, block) as a, greatest(o, block) as b) as tile, if(o = block, null, o < block) as second)),
+                transform(sequence(0, mains - 1), m -> struct(struct(block as a, others + m as b) as tile, false as second))))"""
+    )
+    return rows.select("bucket", "node", "component", F.explode(met).alias("met")).select("bucket", "met.tile", "met.second", "node", "component")
+
+
+def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], finish: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Verified links among items, and the components that they form.
 
     ``members`` has rows (bucket, node); ``verify`` takes pairs (u, v), u < v, and
@@ -26,7 +54,9 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -
     most others. Only where items are then still in different components do sixteen
     times as many pivots follow, up to all items, and meet the items outside of their
     own component. So a bucket of copies costs one pair for each item, and no link
-    that could join two components is left out.
+    that could join two components is left out. Where ``finish`` is given, it takes the
+    place of further pivots: from rows (bucket, node, component) it returns links that join
+    all items of a bucket that similar items connect.
     """
     members = saved(members.select("bucket", "node").where("bucket is not null and node is not null").distinct(), "members")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -57,4 +87,7 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -
         open_members = saved(named.join(undone, "bucket"), "members")
         if open_members.isEmpty():
             return links, groups
+        if finish:
+            links = links.union(saved(finish(open_members.select("bucket", "node", "component")), "links"))
+            return links, saved(components(links), "components")
         pivots *= GROWTH

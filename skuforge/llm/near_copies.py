@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuforge.llm.linking import link_buckets
+from skuforge.llm.linking import link_buckets, tiles
 from skuforge.llm.storage import read, saved, slices, texts_of
 from skuforge.llm.words import WordHasher, mix, owner, shingles
 
@@ -119,6 +119,40 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / (a[1].sum() + b[1].sum() - shared))
 
 
+def link_tile(rows: pa.Table) -> pa.Table:
+    """Links that join the similar texts of two blocks, at most one for each text.
+
+    Each text of the one block is compared with the whole other block at once, by way
+    of the places where its shingles stand among the sorted shingles of that block.
+    """
+    found = [np.frombuffer(v.as_buffer(), np.uint32) for v in rows.column("shingles").combine_chunks()]
+    weights = [np.frombuffer(v.as_buffer(), np.float32) for v in rows.column("weights").combine_chunks()]
+    nodes, component = rows.column("node").to_numpy(), rows.column("component").to_numpy()
+    second = rows.column("second").to_pylist()
+    left = [i for i, side in enumerate(second) if not side]
+    right = [i for i, side in enumerate(second) if side is not False]
+    links: dict[str, list[int]] = {"u": [], "v": []}
+    if left and right:
+        sums = np.array([w.sum(dtype=np.float64) for w in weights])
+        joined = np.unique(component, return_inverse=True)[1]
+        owners = np.repeat(np.arange(len(left)), [len(found[i]) for i in left])
+        there, their = np.concatenate([found[i] for i in left]), np.concatenate([weights[i] for i in left])
+        order = np.argsort(there, kind="stable")
+        there, their, owners, left_ids = there[order], their[order], owners[order], np.array(left)
+        for i in right:
+            low, high = np.searchsorted(there, found[i]), np.searchsorted(there, found[i], "right")
+            counts = high - low
+            at = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            shared = np.bincount(owners[at], np.minimum(their[at], np.repeat(weights[i], counts)), len(left))
+            close = shared >= SIMILAR * (sums[left_ids] + sums[i] - shared)
+            for j in left_ids[close & (joined[left_ids] != joined[i])].tolist():
+                if joined[i] != joined[j]:
+                    joined[joined == joined[j]] = joined[i]
+                    links["u"].append(min(nodes[i], nodes[j]))
+                    links["v"].append(max(nodes[i], nodes[j]))
+    return pa.table(links, pa.schema([("u", pa.int64()), ("v", pa.int64())]))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """One row per document with its class of near copies: doc_id, class_id, class_size, kept.
 
@@ -179,7 +213,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
         sides = pairs.join(features.toDF("u", "a", "aw"), "u").join(features.toDF("v", "b", "bw"), "v")
         return sides.select("u", "v", "a", "aw", "b", "bw").mapInArrow(compare, "u bigint, v bigint")
 
-    _, groups = link_buckets(members, verify)
+    def link_rest(rest: DataFrame) -> DataFrame:
+        sized = rest.join(features.select("node", (F.length("shingles") + F.length("weights")).alias("bytes")), "node")
+        return tiles(sized).join(features, "node").groupBy("bucket", "tile").applyInArrow(link_tile, "u bigint, v bigint")
+
+    _, groups = link_buckets(members, verify, link_rest)
     classes = nodes.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
     rows = sampled.select("doc_id", "digest").join(classes, "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     sizes = rows.groupBy("class_id").agg(F.count("*").alias("class_size"))
