@@ -5,22 +5,26 @@ with the raw payload compared as a JSON value: object key order ignored, array
 order kept, numbers by value, and every ``device_ip`` member removed at any
 depth, since that field changes on every fetch without the product changing.
 
-The payload is brought to one canonical text natively: ``to_json`` of a VARIANT
-writes object keys sorted and compact; a regular expression removes
-``device_ip`` members (scalar values, or objects and arrays nested up to
-``MAX_DEVICE_IP_DEPTH`` levels); and a second one writes integral doubles such
-as ``100.0`` like the integer ``100``.  No Python runs per row.
+The payload is brought to one canonical text: ``to_json`` of a VARIANT writes object
+keys sorted and compact; regular expressions remove ``device_ip`` members of usual depth
+and write ``100.0`` like the integer ``100``.  Only texts that then still hold a
+``device_ip`` member or a number with an exponent go through a vectorized function.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import CATALOG_FIELDS
 from .jsonvalue import parse_exact
 
-MAX_DEVICE_IP_DEPTH = 6
+# Levels of a device_ip value that the regular expression covers; deeper ones are removed token by token.
+NATIVE_DEPTH = 6
 
 _STR = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN = r'[^"\[\]{}]'
@@ -36,7 +40,7 @@ def _container(depth: int) -> str:
     return pattern
 
 
-_VALUE = rf"(?:{_STR}|{_container(MAX_DEVICE_IP_DEPTH)}|[^,{{}}\[\]\"]++)"
+_VALUE = rf"(?:{_STR}|{_container(NATIVE_DEPTH)}|[^,{{}}\[\]\"]++)"
 _MEMBER = rf'"device_ip":{_VALUE}'
 # Remove a device_ip member with the comma that separates it from its neighbour.
 DROP_DEVICE_IP = rf",{_MEMBER}|(?<=\{{){_MEMBER},?"
@@ -46,9 +50,54 @@ INTEGRAL_DOUBLE = rf'({_STR})|(?<=[:\[,])(-?\d+)\.0(?=[,\]}}])'
 # Marks a stored payload that is not valid JSON, so it can never equal a JSON text.
 _NOT_JSON = "\u0001"
 
+# What the native steps may leave over; a match inside a string does no harm.
+_UNSETTLED = r'"device_ip":|\dE-?\d'
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|[{}\[\],:]|[^"{}\[\],:]+', re.DOTALL)
+
+
+def plain_number(token: str) -> str:
+    """A number as plain decimal text without an exponent or trailing zeros."""
+    text = format(Decimal(token), "f")
+    return text.rstrip("0").rstrip(".") if "." in text else text
+
+
+def settled(text: str) -> str:
+    """Compact JSON text without ``device_ip`` members at any depth, and with plain numbers."""
+    tokens, out, i = _TOKEN.findall(text), [], 0
+    while i < len(tokens):
+        token = tokens[i]
+        if token == '"device_ip"' and tokens[i + 1 : i + 2] == [":"]:
+            i, depth = i + 2, 0
+            while True:
+                depth += (tokens[i] in "{[") - (tokens[i] in "}]")
+                i += 1
+                if depth == 0:
+                    break
+            # One of the commas around the member goes with it.
+            if out[-1] == ",":
+                out.pop()
+            elif tokens[i] == ",":
+                i += 1
+            continue
+        out.append(plain_number(token) if "E" in token and token[0] in "-0123456789" else token)
+        i += 1
+    return "".join(out)
+
+
+def with_canonical(df: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``name``: the native canonical text, finished where the native steps left something over."""
+
+    @F.pandas_udf("string")
+    def settle(texts: pd.Series) -> pd.Series:
+        return texts.map(settled, na_action="ignore")
+
+    df, native = df.withColumn(name, text), F.col(name)
+    rest = F.when(native.rlike(_UNSETTLED) & ~native.startswith(_NOT_JSON), native)
+    return df.withColumn(name, F.coalesce(settle(rest), native))
+
 
 def canonical_json(v: Column) -> Column:
-    """Canonical text of a VARIANT for version comparison (device_ip removed)."""
+    """Canonical text of a VARIANT as far as native functions bring it; ``with_canonical`` finishes it."""
     text = F.to_json(v)
     text = F.regexp_replace(text, DROP_DEVICE_IP, "")
     return F.regexp_replace(text, INTEGRAL_DOUBLE, "$1$2")

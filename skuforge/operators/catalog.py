@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.hashing import canonical_json, canonical_payload_text, row_version_hash
+from ..functions.hashing import canonical_json, canonical_payload_text, row_version_hash, with_canonical
 from ..sources.tables import CATALOG_FIELDS, PRODUCT_CATALOG
 
 MISSING_SKU = "missing_sku"
@@ -59,14 +59,14 @@ def with_url_conflicts(valid: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def catalog_versions(catalog: DataFrame) -> DataFrame:
     """Stored rows with ``_hash``: their version rehashed from the 12 fields."""
-    return catalog.withColumn("_canon", canonical_payload_text(F.col("raw_payload"))).withColumn(
+    return with_canonical(catalog, "_canon", canonical_payload_text(F.col("raw_payload"))).withColumn(
         "_hash", row_version_hash("_canon")
     ).drop("_canon")
 
 
 def capture_versions(rows: DataFrame) -> DataFrame:
     """Normalized captures (with ``_payload`` VARIANT) with ``_hash``, their content version."""
-    return rows.withColumn("_canon", canonical_json(F.col("_payload"))).withColumn(
+    return with_canonical(rows, "_canon", canonical_json(F.col("_payload"))).withColumn(
         "_hash", row_version_hash("_canon")
     ).drop("_canon")
 
