@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +28,12 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hgroup hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-# Elements that another block ends, whether or not they are closed.
-OPEN_ENDED = frozenset("p li dd dt td th tr option".split())
+# Elements without an end tag that the next of their kind ends, unless a list or table between them holds it.
+ENDED_BY = {k: frozenset(v.split()) for k, v in {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "tr", "option": "option"}.items()}
+HOLDERS = frozenset("ul ol menu dl table".split())
+CONTAINERS = frozenset("section div td".split())
 # Elements that never hold the article, and words that name such parts in class, id and role.
-ASIDE = frozenset("nav footer aside form menu dialog button".split())
+ASIDE = frozenset("nav footer aside menu dialog header".split())
 NAMED_ASIDE = re.compile(
     r"""(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|[^\s"']*)(?<![a-z0-9])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|"""
     r"""masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z0-9])""",
@@ -38,75 +41,152 @@ NAMED_ASIDE = re.compile(
 )
 
 
-def page_lines(page: str) -> list[tuple[str, int]]:
-    """Lines of a page outside of menus, forms, adverts and the like: their text, and how much of it is no link."""
-    lines: list[tuple[str, int]] = []
-    parts: list[str] = []
-    linked = depth = articles = 0
-    in_link = False
-    skipped = ""  # the element that is being left out, and how deep its own kind is nested in it
-
-    def close() -> None:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            lines.append((text, max(len(text) - linked, 0)))
-        parts.clear()
-        linked = 0
-
-    at = 0
-    for tag in MARKUP.finditer(page):
-        if not skipped and tag.start() > at:
-            parts.append(page[at : tag.start()])
-            linked += in_link * (tag.start() - at)
-        at = tag.end()
-        name = (tag["name"] or "").lower()
-        if not name:
-            continue
-        ends = bool(tag["end"])
-        if skipped in OPEN_ENDED and name in BLOCKS and (name != skipped or not ends):
-            skipped = ""
-        if skipped:
-            if name == skipped:
-                depth += -1 if ends else 1
-                if not depth:
-                    skipped = ""
-            continue
-        if name == "a":
-            in_link = not ends
-        elif name == "br":
-            parts.append(" ")
-        elif name in BLOCKS:
-            close()
-            in_link = False
-        if name in ("article", "main"):
-            articles = max(articles + (-1 if ends else 1), 0)
-        elif not ends and name not in ("body", "html") and (name in ASIDE or name == "header" and not articles or tag["values"] and NAMED_ASIDE.search(tag["values"])):
-            if name in BLOCKS or name == "button":
-                skipped, depth = name, 1
-    if not skipped:
-        parts.append(page[at:])
-    close()
-    return lines
+class Page:
+    """Lines of a page, each with how much of it is no link and the block that it stands in; blocks are numbered in page order."""
+
+    def __init__(self, page: str) -> None:
+        self.texts: list[str] = []
+        self.weights: list[int] = []
+        self.blocks: list[int] = []
+        self.names, self.parents = [""], [0]
+        self.main = [0]  # the main element around a block
+        self.article = [0]  # the outermost article around a block or, without one, the main element
+        self.aside = [0]  # the innermost block around a block, or itself, that looks like a menu, form, advert or the like
+        self._read(page)
+
+    def _open(self, name: str, values: str) -> None:
+        block, parent = len(self.names), self._stack[-1]
+        around = self.article[parent]
+        self.main.append(self.main[parent] or block * (name == "main"))
+        self.names.append(name)
+        self.parents.append(parent)
+        self.article.append(block if name == "article" and self.names[around] != "article" or name == "main" and not around else around)
+        is_aside = name not in ("article", "main", "body", "html") and (name == "form" or name in ASIDE and (name != "header" or not around) or bool(values and NAMED_ASIDE.search(values)))
+        self.aside.append(block if is_aside else self.aside[parent])
+        self._stack.append(block)
+        self._open_names[name] += 1
+
+    def _close_to(self, names: frozenset[str], within: frozenset[str] = frozenset()) -> None:
+        """End the innermost open block of these names, and all in it, if no block of ``within`` stands between."""
+        if any(self._open_names[n] for n in names):
+            for i in range(len(self._stack) - 1, 0, -1):
+                name = self.names[self._stack[i]]
+                if name in names:
+                    for block in self._stack[i:]:
+                        self._open_names[self.names[block]] -= 1
+                    del self._stack[i:]
+                    return
+                if name in within:
+                    return
+
+    def _read(self, page: str) -> None:
+        self._stack, self._open_names = [0], Counter()
+        parts: list[str] = []
+        linked = buttons = at = 0
+        in_link = False
+
+        def close() -> None:
+            nonlocal linked
+            text = " ".join(html.unescape("".join(parts)).split())
+            if text:
+                self.texts.append(text)
+                self.weights.append(max(len(text) - linked, 0))
+                self.blocks.append(self._stack[-1])
+            parts.clear()
+            linked = 0
+
+        for tag in MARKUP.finditer(page):
+            if not buttons and tag.start() > at:
+                parts.append(page[at : tag.start()])
+                linked += in_link * (tag.start() - at)
+            at = tag.end()
+            name = (tag["name"] or "").lower()
+            ends = bool(tag["end"])
+            if name == "button":
+                buttons = max(buttons + (-1 if ends else 1), 0)
+            elif buttons or not name:
+                continue
+            elif name == "a":
+                in_link = not ends
+            elif name == "br":
+                parts.append(" ")
+            elif name in BLOCKS:
+                close()
+                in_link = False
+                if ends:
+                    self._close_to(frozenset([name]))
+                elif name != "hr":
+                    if self.names[self._stack[-1]] == "p":
+                        self._close_to(frozenset(["p"]))
+                    if name in ENDED_BY:
+                        self._close_to(ENDED_BY[name], HOLDERS)
+                    self._open(name, tag["values"])
+        if not buttons:
+            parts.append(page[at:])
+        close()
+
+    def sums(self, values: list[int]) -> list[int]:
+        """For every block the sum of ``values`` of all blocks in it and its own."""
+        total = values.copy()
+        for block in range(len(total) - 1, 0, -1):
+            total[self.parents[block]] += total[block]
+        return total
+
+    def without_asides(self) -> list[int]:
+        """Numbers of the lines outside of menus, forms, adverts and the like."""
+        return [i for i, block in enumerate(self.blocks) if not self.aside[block]]
 
 
 def main_text(page: str) -> str:
-    """Text between the first surge and the last dive of the page's line windows.
+    """Text between the first surge and the last dive of the page's line windows, and the rest of the article around it.
 
     A window's weight is the text outside of links in three lines in a row. The
-    article reaches from the first window that weighs 60 characters, or as much as
-    the fullest one, to the last; lines at its ends that are links only do not
-    belong to it.
+    text reaches from the first window that weighs 60 characters, or as much as
+    the fullest one, to the last, without lines at its ends that are links only. Short
+    lines and links before and after it belong to it if they stand in the same article.
     """
-    lines = page_lines(page)
-    weights = np.array([w for _, w in lines], np.int64)
+    read = Page(page)
+    lines = read.without_asides()
+    weights = np.array([read.weights[i] for i in lines], np.int64)
     if not weights.any():
         return ""
     sums = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW - 1 :] if len(weights) >= WINDOW else np.array([weights.sum()])
     full = np.flatnonzero(sums[: max(len(weights) - WINDOW + 1, 1)] >= min(SURGE, sums.max()))
     surge, dive = int(full[0]), min(int(full[-1]) + WINDOW, len(lines))
     inside = surge + np.flatnonzero(weights[surge:dive])
-    return "\n".join(text for text, _ in lines[inside[0] : inside[-1] + 1])
+    first, last = whole_article(read, lines, int(inside[0]), int(inside[-1]))
+    return "\n".join(read.texts[i] for i in lines[first : last + 1])
+
+
+def whole_article(read: Page, lines: list[int], first: int, last: int) -> tuple[int, int]:
+    """Extend a range of lines over the articles that it begins and ends in.
+
+    Where a page marks no article, the innermost section, div or table cell that holds more
+    than half of the range's text takes its place. Text that stands in none of these is
+    joined by the lines next to it that are in none either and are not links only.
+    """
+    blocks = [read.blocks[i] for i in lines]
+    own = [0] * len(read.names)
+    for i in range(first, last + 1):
+        own[blocks[i]] += read.weights[lines[i]]
+    held = read.sums(own)
+    container = max((b for b, name in enumerate(read.names) if name in CONTAINERS and 2 * held[b] > held[0]), default=0)
+    within = [not container]  # whether a block is in the container, or in none if there is none
+    for b in range(1, len(read.names)):
+        within.append(b == container or within[read.parents[b]] and (container > 0 or read.names[b] not in CONTAINERS))
+
+    def joins(edge: int, line: int) -> bool:
+        a, b, has_text = blocks[edge], blocks[line], read.weights[lines[line]] > 0
+        if read.article[a] or read.article[b]:
+            # A main element may hold the heading ahead of its article.
+            return read.article[a] == read.article[b] or line < edge and has_text and 0 < read.main[a] == read.article[b]
+        return within[b] and (container > 0 or has_text)
+
+    while first > 0 and joins(first, first - 1):
+        first -= 1
+    while last + 1 < len(lines) and joins(last, last + 1):
+        last += 1
+    return first, last
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -20,6 +20,17 @@ def test_article_without_its_surroundings():
     assert main_text(html) == f"A & B\n{SENTENCE}\nSecond paragraph here. {SENTENCE}"
 
 
+def test_short_lines_and_links_of_the_article_stay():
+    menu = "<div><a href='/'>Home</a></div>"
+    items = "".join(f"<li>No {i}</li>" for i in range(9))
+    body = f"<h1>Hi</h1><p>By A.</p><p>Now.</p><p>{SENTENCE}</p><p>{SENTENCE}</p><ul>{items}</ul><p>Of.</p><p><a href='/s'>Source</a></p>"
+    whole = ["Hi", "By A.", "Now.", SENTENCE, SENTENCE, *(f"No {i}" for i in range(9)), "Of.", "Source"]
+    for name in ("article", "main", "div", "section"):
+        assert main_text(page(f"{menu}<{name}>{body}</{name}>{menu}")).split("\n") == whole
+    assert main_text(page(f"{menu}{body}{menu}")).split("\n") == whole[:-1]
+    assert main_text(page(f"{menu}<main><h1>Top</h1><article>{body}</article>{menu}</main>")).split("\n") == ["Top", *whole]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (2, "u", "", "x"), (3, None, "<p>", "x"), (4, "u", "no markup at all", "x"), (5, "u", page("<p>" + "word " * 50_000), "x"), (5, "u", page("<nav>only</nav>"), "x")]
     got = sorted((r.page_id, r.text.split(), r.n_chars) for r in extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")).collect())
