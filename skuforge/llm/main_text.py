@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,12 @@ BLOCKS = frozenset(
 ENDED_BY = {k: frozenset(v.split()) for k, v in {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "tr", "option": "option"}.items()}
 HOLDERS = frozenset("ul ol menu dl table".split())
 CONTAINERS = frozenset("section div td".split())
-# Elements that never hold the article, and words that name such parts in class, id and role.
+# Elements that never hold the article, and words that name such parts in class, id and role. Words like
+# comments-open or has-sidebar tell about the page, not about the part.
 ASIDE = frozenset("nav footer aside menu dialog header".split())
 NAMED_ASIDE = re.compile(
-    r"""(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|[^\s"']*)(?<![a-z0-9])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|"""
-    r"""masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z0-9])""",
+    r"""(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|[^\s"']*)(?<![a-z0-9])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|"""
+    r"""masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z0-9]|[-_](?:open|closed|enabled|disabled)(?![a-z0-9]))""",
     re.I,
 )
 
@@ -132,9 +134,47 @@ class Page:
             total[self.parents[block]] += total[block]
         return total
 
+    def asides(self) -> set[int]:
+        """Blocks to leave out: those that look like a menu, form, advert or the like, unless they hold the article.
+
+        A form around the whole page, or a block whose class only tells that the page has
+        a sidebar, holds a main element, or more text than all that would stay without it.
+        Such a block is opened, the fullest first, and the blocks in it are judged in turn.
+        Next to an article or main element that stays, no other block is taken for the article.
+        """
+        lines, articles, mains = [0] * len(self.names), [0] * len(self.names), [0] * len(self.names)
+        for block, weight in zip(self.blocks, self.weights):
+            lines[block] += weight
+        inner: dict[int, list[int]] = {}
+        for block, name in enumerate(self.names):
+            articles[block], mains[block] = int(name in ("article", "main")), int(name == "main")
+            if block and self.aside[block] == block:
+                inner.setdefault(self.aside[self.parents[block]], []).append(block)
+        held, articles, mains = self.sums(lines), self.sums(articles), self.sums(mains)
+        left_out = {b for blocks in inner.values() for b in blocks}
+        stays = marked = 0
+        waiting = [(False, -held[0], 0)]
+        while waiting:
+            _, _, opened = heappop(waiting)
+            if opened and not mains[opened] and (held[opened] <= stays or marked and not self.article[opened]):
+                continue
+            left_out.discard(opened)
+            stays += held[opened]
+            marked += articles[opened]
+            for block in inner.get(opened, ()):
+                stays -= held[block]
+                marked -= articles[block]
+                if self.names[block] not in ASIDE:
+                    heappush(waiting, (not mains[block], -held[block], block))
+        return left_out
+
     def without_asides(self) -> list[int]:
         """Numbers of the lines outside of menus, forms, adverts and the like."""
-        return [i for i, block in enumerate(self.blocks) if not self.aside[block]]
+        left_out = self.asides()
+        hidden = [False]
+        for block in range(1, len(self.names)):
+            hidden.append(block in left_out or hidden[self.parents[block]])
+        return [i for i, block in enumerate(self.blocks) if not hidden[block]]
 
 
 def main_text(page: str) -> str:

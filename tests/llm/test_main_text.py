@@ -31,6 +31,20 @@ def test_short_lines_and_links_of_the_article_stay():
     assert main_text(page(f"{menu}<main><h1>Top</h1><article>{body}</article>{menu}</main>")).split("\n") == ["Top", *whole]
 
 
+def test_blocks_around_the_article_are_opened():
+    body = f"<h1>Hi</h1><p>{SENTENCE}</p><p>{SENTENCE}</p>"
+    beside = f"<div class='sidebar'><p>Our offers of the week, all in one place for you.</p></div><div class='related'><article><p>{SENTENCE}</p></article></div>"
+    whole = ["Hi", SENTENCE, SENTENCE]
+    for around in ("div class='page has-sidebar'", "div class='post comments-open'", "div class='layout sidebar'", "form action='/'", "div id='widget'"):
+        for inside in (f"<article>{body}</article>", f"<main>{body}</main>", f"<div>{body}</div>"):
+            assert main_text(page(f"<{around}>{inside}{beside}</{around.split()[0]}>")).split("\n") == whole
+    posts = "".join(f"<div class='post comments-open'><article><p>{SENTENCE}</p></article></div>" for _ in range(4))
+    assert main_text(page(posts)).split("\n") == [SENTENCE] * 4
+    comments = f"<div class='comments'><p>{SENTENCE * 9}</p></div>"
+    assert main_text(page(f"<article><p>Short news.</p></article>{comments}")) == "Short news."
+    assert main_text(page(f"<div class='banner'><p>{SENTENCE * 9}</p></div><div class='layout sidebar'><main><p>Short news.</p></main></div>")) == "Short news."
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (2, "u", "", "x"), (3, None, "<p>", "x"), (4, "u", "no markup at all", "x"), (5, "u", page("<p>" + "word " * 50_000), "x"), (5, "u", page("<nav>only</nav>"), "x")]
     got = sorted((r.page_id, r.text.split(), r.n_chars) for r in extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")).collect())
