@@ -18,7 +18,7 @@ WORDS = 20  # words of a paragraph
 REACH = 31  # of so many paragraphs in a row, each band takes the one with the least hash
 BANDS = 2
 SIMILAR = 0.8
-GAP = 60  # characters between two repeated paragraphs that go with them
+END_SCHEMA = "doc_id bigint, after boolean, at int, words array<bigint>, edges array<int>, nexts array<int>"
 UNIT_SCHEMA = "doc_id bigint, key bigint, content bigint, start int, end int"
 
 
@@ -84,14 +84,93 @@ def paragraph_rows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, UNIT_SCHEMA)
 
 
+def surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The words next to places (doc_id, after, at): the 31 that follow or, where ``after`` is false, precede them.
+
+    ``words`` holds their hashes from the place outward; if the text ends there, what stands
+    beyond its last word counts as one more. With n of them taken in, a passage reaches to
+    ``edges[n]``, and the next word behind it starts at ``nexts[n]``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            texts, places = texts_of(batch), batch.column("places").to_pylist()
+            for a, b in slices(texts):
+                running, first, end, starts = hasher.spans(texts[a:b])
+                words, begin, rows = hasher.between(running, first, end).view(np.int64), 0, []
+                for i in range(a, b):
+                    lo, hi, size = int(starts[i - a]), int(starts[i - a + 1]), len(texts[i])
+                    for place in places[i]:
+                        at = begin + place["at"]
+                        if place["after"]:
+                            w = lo + int(np.searchsorted(first[lo:hi], at))
+                            near = slice(w, min(w + REACH, hi))
+                            found, edges, closes = words[near].tolist(), end[near].tolist(), near.stop == hi
+                            nexts = [*first[near].tolist(), begin + size if closes else int(first[near.stop])]
+                            rest = (edges[-1] if edges else at, begin + size)
+                        else:
+                            w = lo + int(np.searchsorted(first[lo:hi], at))
+                            near = slice(max(w - REACH, lo), w)
+                            found, edges, closes = words[near][::-1].tolist(), first[near][::-1].tolist(), near.start == lo
+                            nexts = [at, *edges]
+                            rest = (begin, edges[-1] if edges else at)
+                        if closes:
+                            found.append(int(hasher.between(running, np.array(rest[:1]), np.array(rest[1:])).view(np.int64)[0]))
+                            edges.append(rest[place["after"]])
+                            nexts.append(edges[-1])
+                        rows.append((batch.column("doc_id")[i].as_py(), place["after"], place["at"], found, [e - begin for e in (at, *edges)], [e - begin for e in nexts]))
+                    begin += size + 1
+                columns = zip(*rows) if rows else [[]] * 6
+                kinds = [pa.int64(), pa.bool_(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "after", "at", "words", "edges", "nexts"])
+
+    places = places.groupBy("doc_id").agg(F.collect_list(F.struct("after", "at")).alias("places"))
+    return docs.dropDuplicates(["doc_id"]).join(places, "doc_id").mapInArrow(run, END_SCHEMA)
+
+
+def joined(stretches: DataFrame, reach: str) -> DataFrame:
+    """Adds ``run``, the same number for stretches of a document of which each starts up to the ``reach`` of those before it."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end", "keep")
+    before = F.max(reach).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return stretches.withColumn("opens", F.coalesce((F.col("start") > before).cast("int"), F.lit(1))).withColumn("run", F.sum("opens").over(in_order)).drop("opens")
+
+
+def whole_passages(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """Extend matched paragraphs word by word, as far as the text that keeps them reads the same.
+
+    ``matches`` has rows (doc_id, start, end, keep), where ``keep`` is the place of the kept paragraph. Two texts
+    that share more than 30 words beyond a chosen paragraph share a further chosen one there,
+    so the nearest 31 words on either side are all that has to be compared.
+    """
+    runs = joined(matches, "end").groupBy("doc_id", "run", F.col("keep.doc_id").alias("keep_doc_id")).agg(
+        F.min(F.struct(F.col("start").alias("at"), F.col("keep.start").alias("keep_at"))).alias("first"),
+        F.max(F.struct(F.col("end").alias("at"), F.col("keep.end").alias("keep_at"))).alias("last"),
+    )
+    ends = F.explode(F.array(F.struct(F.lit(False).alias("after"), "first.*"), F.struct(F.lit(True).alias("after"), "last.*"))).alias("place")
+    ends = saved(runs.select("doc_id", "run", "keep_doc_id", ends).select("doc_id", "run", "keep_doc_id", "place.*"), "passage-ends")
+    places = ends.select("doc_id", "after", "at").union(ends.select("keep_doc_id", "after", "keep_at")).distinct()
+    near = saved(surroundings(docs, places), "surroundings")
+    kept = near.select(F.col("doc_id").alias("keep_doc_id"), "after", F.col("at").alias("keep_at"), F.col("words").alias("keep_words"))
+    same = F.expr("array_position(zip_with(words, keep_words, (a, b) -> a <=> b), false)")
+    grown = ends.join(near, ["doc_id", "after", "at"]).join(kept, ["keep_doc_id", "after", "keep_at"])
+    grown = grown.withColumn("n", F.when(same > 0, same - 1).otherwise(F.size("words")).cast("int"))
+    grown = grown.select("doc_id", "run", "keep_doc_id", "after", F.expr("edges[n]").alias("edge"), F.expr("nexts[n]").alias("next"))
+    stretches = grown.groupBy("doc_id", "run").agg(
+        F.min(F.when(~F.col("after"), F.col("edge"))).alias("start"), F.max(F.when(F.col("after"), F.col("edge"))).alias("end"),
+        F.max(F.when(F.col("after"), F.col("next"))).alias("next"), F.min("keep_doc_id").alias("keep"),
+    )
+    return joined(stretches.drop("run"), "next").groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("keep").alias("keep_doc_id")).drop("run")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages that also stand in another document, which keeps them: doc_id, start, end, keep_doc_id.
 
     Paragraphs that collide in a band are compared by edit distance, and those of a
     similarity of 0.8 or more form groups. The smallest doc_id of a group keeps its
     passage; every other document gets a row for each stretch to remove, as
-    characters from ``start`` up to ``end``. Passages of more than 50 words are always
-    found, but for up to 30 words at either end; repeats inside of one document are left alone. Null
+    characters from ``start`` up to ``end``. Passages of 50 words or more are always
+    found, and reach as far as both texts read the same; repeats inside of one document are left alone. Null
     texts are empty; rows without doc_id are left out; rows repeated with a doc_id are one document.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
@@ -101,7 +180,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     contents = saved(units.groupBy("key", "content").agg(F.min(F.struct("doc_id", "start", "end")).alias("first")), "contents")
     several = contents.groupBy("key").count().where("count > 1").select("key")
     variants = saved(contents.join(several, "key", "left_semi"), "variants")
-    keepers = contents.select("content", F.col("first.doc_id").alias("keep_doc_id"))
+    keepers = contents.select("content", F.col("first").alias("keep"))
     if not variants.isEmpty():
         places = variants.groupBy("first.doc_id").agg(F.collect_set(F.struct("content", "first.start", "first.end")).alias("places"))
         texts = docs.dropDuplicates(["doc_id"]).join(places, "doc_id").select("text", F.explode("places").alias("p"))
@@ -113,13 +192,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
         _, groups = link_buckets(variants.select(F.col("key").alias("bucket"), F.col("content").alias("node")), verify)
         named = keepers.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
-        least = named.groupBy("component").agg(F.min("keep_doc_id").alias("keep_doc_id"))
-        keepers = named.select("content", "component").join(least, "component").select("content", "keep_doc_id")
-    extra = units.join(keepers, "content").where("doc_id <> keep_doc_id").select("doc_id", "start", "end", "keep_doc_id").distinct()
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end", "keep_doc_id")
-    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = extra.withColumn("opens", F.coalesce((F.col("start") > before + GAP).cast("int"), F.lit(1))).withColumn("run", F.sum("opens").over(in_order))
-    return runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("keep_doc_id").alias("keep_doc_id")).drop("run")
+        least = named.groupBy("component").agg(F.min("keep").alias("keep"))
+        keepers = named.select("content", "component").join(least, "component").select("content", "keep")
+    return whole_passages(docs, units.join(keepers, "content").where("doc_id <> keep.doc_id").select("doc_id", "start", "end", "keep").distinct())
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

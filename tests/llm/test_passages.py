@@ -34,6 +34,21 @@ def test_shared_passages_are_cut_once(spark):
         assert (after[i] == before[i]) == (i not in range(8, 40))
 
 
+def test_passages_are_cut_to_their_ends_and_no_further(spark):
+    draw = random.Random(5)
+    rows, cuts = [], {}
+    for i in range(30):
+        one, two = prose(draw, 50 + i), prose(draw, 50 + 3 * i)
+        own = [" ".join([word] * 8) for word in ("klmno", "lmk", "mmkl", "uvwx", "zyxw", "xzuy")]
+        rows.append((i, f"{own[0]} {one}. {own[1]} {two} {own[2]}", "x", 1))
+        rows.append((100 + i, f"{own[3]} {one}, {own[4]} {two}! {own[5]}", "x", 1))
+        cuts[100 + i] = f"{own[3]} , {own[4]} ! {own[5]}"
+    whole = prose(draw, 90) + "."
+    rows += [(300, whole, "x", 1), (301, whole, "x", 1)]
+    left = {r.doc_id: r.text for r in without_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert left == {i: cuts.get(i, text) for i, text, _, _ in rows if i != 301}
+
+
 def test_edited_passage_is_found(spark):
     draw = random.Random(2)
     words = prose(draw, 200).split()
