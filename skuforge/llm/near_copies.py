@@ -15,7 +15,7 @@ from skuforge.llm.storage import read, saved, slices, texts_of
 from skuforge.llm.words import WordHasher, mix, owner, shingles
 
 SIMILAR = 0.8
-BANDS, ROWS = 10, 3
+BANDS, ROWS = 14, 3
 CELLS, CELL_BLOCK = 1 << 20, 1 << 12
 IDF_WEIGHT = 0.25
 
@@ -185,7 +185,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     members = nodes.select("node", F.posexplode("keys").alias("band", "key")).select("node", F.xxhash64("band", "key").alias("bucket"))
     crowded = members.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most").select("bucket")
     # Texts that only share a common passage often meet in one band, but seldom in two.
-    # At a similarity of 0.8, 99 of 100 pairs of texts meet in two or more.
+    # At a similarity of 0.8, all but one of about 1,500 pairs of texts meet in two or more.
     met = members.join(crowded, "bucket", "left_semi").groupBy("node").agg(F.array_sort(F.collect_set("bucket")).alias("met"))
     twice = F.expr("explode(flatten(transform(met, (a, i) -> transform(slice(met, i + 2, size(met)), b -> xxhash64(a, b)))))")
     members = saved(met.select("node", twice.alias("bucket")), "members")

@@ -2,7 +2,9 @@
 
 import random
 
-from skuforge.llm.near_copies import near_copies, without_near_copies
+import numpy as np
+
+from skuforge.llm.near_copies import band_keys, near_copies, sample_tables, without_near_copies
 
 SCHEMA = "doc_id bigint, text string, node int, keys string"
 
@@ -35,3 +37,12 @@ def test_classes(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {*range(20), *(r[0] for r in clean), 900, 902, 903, 904, None}
     assert near_copies(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_pairs_at_the_threshold_meet_in_two_bands():
+    pairs, common, own = 4000, 80, 10
+    draw = np.random.default_rng(6).integers(0, 1 << 64, (pairs, common + 2 * own), np.uint64)
+    first = np.arange(pairs + 1) * (common + own)
+    keys = [band_keys(side.ravel(), np.ones(side.size), first, sample_tables()) for side in (draw[:, : common + own], np.delete(draw, np.s_[common : common + own], 1))]
+    missed = ((keys[0] == keys[1]).sum(1) < 2).sum()
+    assert missed <= pairs / 400
