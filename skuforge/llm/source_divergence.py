@@ -21,6 +21,7 @@ MIN_DOCUMENTS = 10  # documents of a language that hold a word before it is comp
 TOP_TERMS = 10  # overused words listed for each source
 SCALE = 1_000_000_000
 PARTS = 64  # ranges that the words of one language are dealt into
+MAX_CELLS = 1 << 24  # counts of words by source that are compared at once
 
 COUNTS = "lang string, source string, term string, occurrences bigint, documents bigint"
 VALUES = "lang string, source string, part string, item string, value bigint"
@@ -105,7 +106,11 @@ def _compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 langs[lang] = (group_list["sources"].as_py(), group_list["kept"].as_py(), group_list["total"].as_py(), [])
             if term.is_valid:
                 langs[lang][3].append((term.as_py(), used.as_py()))
-        found = [row for lang, seen in langs.items() for row in _compare(lang, *seen)]
+        found = []
+        for lang, (groups, kept, total, rows) in langs.items():
+            block = max(1, MAX_CELLS // len(groups))
+            for at in range(0, max(len(rows), 1), block):
+                found += _compare(lang, groups, kept, total, rows[at:at + block])
         columns = list(zip(*found)) or [[]] * 5
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i == 4 else pa.string()) for i, c in enumerate(columns)], names=["lang", "source", "part", "item", "value"])
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 STEP = 8  # bytes compared at once
-SMALL = 1 << 15  # pointers that are sorted by one comparison key at a time instead of being split
+SMALL = 1 << 15  # pointers that are sorted at once instead of being split further
 
 # A letter is one of A-Z and a-z or any byte of a character outside ASCII; A-Z are read as a-z.
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -18,7 +18,7 @@ _LETTER[97:123] = _LETTER[128:] = True
 _FIRST_BYTES = np.array([0] + [(1 << 64) - (1 << (64 - 8 * n)) for n in range(1, STEP + 1)], dtype=np.uint64)
 
 
-def text_slices(column: pa.Array, max_bytes: int = 8 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, max_bytes: int = 16 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive texts of about ``max_bytes``: (first row, bytes in lower case, end of each text in them).
 
     A longer text is a slice of its own. Null counts as empty. The bytes end with
@@ -58,38 +58,49 @@ def sort_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[
     the order of their places in the text.
     """
     windows = np.ndarray(len(data) - STEP + 1, dtype=">u8", buffer=data, strides=(1,))
+
+    def next_bytes(part: np.ndarray, depth: int) -> np.ndarray:
+        left = np.minimum(np.maximum(ends[part] - starts[part] - depth, 0), STEP)
+        return windows[np.minimum(starts[part] + depth, len(windows) - 1)].astype(np.uint64) & _FIRST_BYTES[left]
+
     order = np.arange(len(starts))
     changes = np.zeros(len(starts), dtype=bool)
     changes[:1] = True
     slices = [(0, len(starts), 0)]
     while slices:
         low, high, depth = slices.pop()
-        if high - low < 2:
+        if high - low <= SMALL:
+            _sort_small(order, changes, np.arange(low, high), depth, next_bytes)
             continue
         part = order[low:high]
-        left = np.clip(ends[part] - starts[part] - depth, 0, STEP)
-        keys = windows[np.minimum(starts[part] + depth, len(windows) - 1)].astype(np.uint64) & _FIRST_BYTES[left]
-        if high - low > SMALL:
-            pivot = np.sort(keys[:: (high - low) // 64])[32]
-            less, same = keys < pivot, keys == pivot
-            sizes = [0, int(less.sum()), int(same.sum())]
-            order[low:high] = np.concatenate([part[less], part[same], part[~(less | same)]])
-            cuts = [*(low + np.cumsum(sizes)), high]
-            slices += [(cuts[0], cuts[1], depth), (cuts[2], cuts[3], depth)]
-            longer = [(cuts[1], cuts[2])] if pivot & np.uint64(255) else []
-            changes[[c for c in cuts[:-1] if c < high]] = True
-        else:
-            by = np.argsort(keys, kind="stable")
-            order[low:high], keys = part[by], keys[by]
-            new = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-            changes[low + new] = True
-            runs = np.concatenate([[0], new, [high - low]])
-            more = np.flatnonzero((np.diff(runs) > 1) & ((keys[runs[:-1]] & np.uint64(255)) > 0))
-            longer = [(low + runs[i], low + runs[i + 1]) for i in more]
-        slices += [(a, b, depth + STEP) for a, b in longer]
+        keys = next_bytes(part, depth)
+        pivot = np.sort(keys[:: (high - low) // 64])[32]
+        less, same = keys < pivot, keys == pivot
+        order[low:high] = np.concatenate([part[less], part[same], part[~(less | same)]])
+        first, second = low + int(less.sum()), low + int((less | same).sum())
+        changes[[c for c in (first, second) if c < high]] = True
+        slices += [(low, first, depth), (second, high, depth)]
+        if pivot & np.uint64(255):
+            slices.append((first, second, depth + STEP))
     return order, changes
 
 
+def _sort_small(order: np.ndarray, changes: np.ndarray, places: np.ndarray, depth: int, next_bytes: Callable[[np.ndarray, int], np.ndarray]) -> None:
+    """Sort the pointers at ``places``: all runs that are equal so far move on together, each within its places."""
+    runs = np.zeros(len(places), dtype=np.int64)
+    while len(places) > 1:
+        part = order[places]
+        keys = next_bytes(part, depth)
+        by = np.lexsort((keys, runs)) if depth and runs[-1] else np.argsort(keys, kind="stable")
+        order[places], keys = part[by], keys[by]
+        new = np.ones(len(places), dtype=bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (runs[1:] != runs[:-1])
+        changes[places[1:]] |= new[1:]
+        numbers = np.cumsum(new) - 1
+        longer = (np.bincount(numbers) > 1)[numbers] & ((keys & np.uint64(255)) > 0)
+        places, runs, depth = places[longer], numbers[longer], depth + STEP
+
+
 def count_words(data: np.ndarray, text_ends: np.ndarray, groups: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """Words per group of texts: word, group, how often it occurs, in how many texts.
 
