@@ -73,6 +73,15 @@ def truthy_sql(v: str, k: str) -> str:
     )
 
 
+# JSON texts of the values that Python takes for false.
+FALSY_TEXT = r'^(null|false|""|\[\]|\{\}|-?0(\.0*)?(E[+-]?\d+)?)$'
+
+
+def short_truthy_sql(v: str) -> str:
+    """The same as ``truthy_sql`` by the value's JSON text: one short expression, for members rather than whole payloads."""
+    return f"NOT coalesce(to_json({q(v)}), 'null') RLIKE {_sql_str(FALSY_TEXT)}"
+
+
 def is_object_sql(k: str) -> str:
     return f"{q(k)} IN ('OBJECT', 'OBJECT<>')"
 

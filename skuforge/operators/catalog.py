@@ -8,11 +8,12 @@ would see them, and the merge is hash gated: an equal version changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import canonical_json, canonical_payload_text, row_version_hash, with_canonical
 from ..sources.tables import CATALOG_FIELDS, PRODUCT_CATALOG
+from .ranges import previous
 
 MISSING_SKU = "missing_sku"
 BAD_TYPE = "bad_type"
@@ -79,18 +80,10 @@ def label_changes(successes: DataFrame, stored_hashes: DataFrame) -> DataFrame:
     is updated twice and A, A is unchanged.  ``stored_hashes`` holds ``sku`` and
     ``_stored_hash``.
     """
-    w = Window.partitionBy("sku").orderBy("seq")
-    prev = F.lag("_hash").over(w)
-    first = F.row_number().over(w) == 1
-    df = successes.join(stored_hashes, "sku", "left")
-    action = (
-        F.when(first & F.col("_stored_hash").isNull(), F.lit(INSERTED))
-        .when(first & (F.col("_hash") != F.col("_stored_hash")), F.lit(UPDATED))
-        .when(first, F.lit(UNCHANGED))
-        .when(F.col("_hash") != prev, F.lit(UPDATED))
-        .otherwise(F.lit(UNCHANGED))
-    )
-    return df.withColumn("action", action)
+    df = previous(successes, "sku", "_hash", "_before").join(stored_hashes, "sku", "left")
+    known = F.coalesce("_before", "_stored_hash")
+    action = F.when(known.isNull(), F.lit(INSERTED)).when(F.col("_hash") != known, F.lit(UPDATED)).otherwise(F.lit(UNCHANGED))
+    return df.withColumn("action", action).drop("_before")
 
 
 def merge_catalog(labelled: DataFrame, catalog: DataFrame) -> DataFrame:

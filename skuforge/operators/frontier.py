@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
+from .ranges import numbered
 
 ENQUEUED, LEASED, DONE, DEAD, REQUEUED = "enqueued", "leased", "done", "dead", "requeued"
 PENDING, PROCESSING = "pending", "processing"
@@ -93,21 +94,22 @@ def queue_metrics(states: DataFrame) -> DataFrame:
     )
 
 
-def pop_order(states: DataFrame) -> DataFrame:
-    """Pending URLs with their pop position per namespace.
+def pop_keys() -> list:
+    """Sort keys that put a namespace's pending URLs in the order they are taken.
 
     The queue is last in, first out: URLs pending since admission pop newest
     first; recovered (requeued) URLs were pushed to the other end and pop after
     all of them, oldest recovery first.
     """
-    pending = states.filter(F.col("state") == PENDING)
     requeued = F.col("last_event") == REQUEUED
-    w = Window.partitionBy("namespace").orderBy(
-        requeued.asc(),
-        F.when(~requeued, -F.col("batch_id")).asc(), F.when(~requeued, -F.col("seq")).asc(),
-        F.when(requeued, F.col("batch_id")).asc(), F.when(requeued, F.col("seq")).asc(),
-    )
-    return pending.withColumn("position", F.row_number().over(w))
+    sign = F.when(requeued, 1).otherwise(-1)
+    return [requeued.asc(), (sign * F.col("batch_id")).asc(), (sign * F.col("seq")).asc()]
+
+
+def pop_order(states: DataFrame) -> DataFrame:
+    """Pending URLs with their pop position per namespace."""
+    pending = states.filter(F.col("state") == PENDING)
+    return pending.withColumn("position", F.row_number().over(Window.partitionBy("namespace").orderBy(*pop_keys())))
 
 
 def next_batch(states: DataFrame, n: int = 100) -> DataFrame:
@@ -117,19 +119,22 @@ def next_batch(states: DataFrame, n: int = 100) -> DataFrame:
     return pop_order(states).filter(F.col("position") <= n).select("namespace", "position", "url")
 
 
+def next_ids(events: DataFrame) -> tuple:
+    """The batch_id of the next batch of events, and the last seq before it."""
+    last_batch = events.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).scalar()
+    return last_batch + 1, events.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+
+
 def append_events(rows: DataFrame, events: DataFrame, order_cols: list, event) -> DataFrame:
     """New frontier events as one appended batch.
 
     batch_id is one more than the largest in the log; seq continues from the
     largest seq in the log, numbered in ``order_cols`` order.
     """
-    top = events.agg(F.max("batch_id").alias("_b"), F.max("seq").alias("_s")).withColumn("_k", F.lit(1))
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.orderBy(*order_cols))).withColumn("_k", F.lit(1))
-    return ranked.join(F.broadcast(top), "_k").select(
-        "namespace", "url",
-        (F.coalesce(F.col("_b"), F.lit(-1)) + 1).alias("batch_id"),
-        (F.coalesce(F.col("_s"), F.lit(0)) + F.col("_rank")).alias("seq"),
-        (event if not isinstance(event, str) else F.lit(event)).alias("event"),
+    named = rows.withColumn("_event", F.lit(event) if isinstance(event, str) else event)
+    batch_id, seq = next_ids(events)
+    return numbered(named, order_cols, "_rank").select(
+        "namespace", "url", batch_id.alias("batch_id"), (seq + F.col("_rank")).alias("seq"), F.col("_event").alias("event"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.jsonvalue import (
     as_price_sql, as_text_sql, is_object_sql, kind_sql, member_sql, price_bad_sql, q,
-    strict_bool_sql, text_bad_sql, truthy_sql,
+    short_truthy_sql, strict_bool_sql, text_bad_sql,
 )
 from ..functions.text import query_value
 from ..sources.tables import CATALOG_FIELDS
@@ -81,15 +81,12 @@ class Stage:
         return self.value(kind_sql(name), name)
 
     def truthy_of(self, name: str) -> str:
-        k = self.kind_of(name)
-        return self.value(truthy_sql(name, k), name, k)
+        return self.value(short_truthy_sql(name), name)
 
     def first_truthy(self, *names: str) -> str:
         """Python's ``a or b or ...`` over VARIANT columns: first truthy, else the last as is."""
-        tests = [self.truthy_of(n) for n in names[:-1]]
-        sql = "CASE " + " ".join(f"WHEN {q(t)} THEN {q(n)}" for n, t in zip(names[:-1], tests))
-        sql += f" ELSE {q(names[-1])} END"
-        return self.value(sql, *names, *tests)
+        sql = "CASE " + " ".join(f"WHEN {short_truthy_sql(n)} THEN {q(n)}" for n in names[:-1])
+        return self.value(f"{sql} ELSE {q(names[-1])} END", *names)
 
     def members(self, parent: str, *keys: str) -> list[str]:
         """Names of columns holding members of the VARIANT column ``parent``."""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
 from ..operators import sitemaps as S
-from ..operators.frontier import ENQUEUED
+from ..operators.frontier import ENQUEUED, next_ids
+from ..operators.ranges import numbered
 from ..session import materialize, prepare
 from ..sources.tables import read_table
+from .publish import append_frontier, new_ledger
 
 DEFAULT_NAMESPACE = "mirakart_run_1k"
 
@@ -58,6 +60,12 @@ def cap_discovery(spark: SparkSession, data_dir: str, max_files: int = S.DEFAULT
     return capped.select("root_url", "rank", "sitemap_url", "pos", "api_url")
 
 
+def api_urls(spark: SparkSession, data_dir: str, app_version: str = S.DEFAULT_APP_VERSION,
+             max_files: int = S.DEFAULT_MAX_FILES, max_products: int = 0) -> DataFrame:
+    """Every root's product API URLs in traversal order, within the caps."""
+    return _capped(spark, data_dir, max_files, max_products, app_version)[2]
+
+
 def seed_rows(capped: DataFrame, frontier: DataFrame, namespace: str) -> DataFrame:
     """Frontier rows admitted by a seeding run, in admission order, with their root."""
     seen = frontier.filter(F.col("namespace") == namespace).select(strip_ws(F.col("url")).alias("url"))
@@ -66,24 +74,20 @@ def seed_rows(capped: DataFrame, frontier: DataFrame, namespace: str) -> DataFra
     )
     fresh = cand.join(seen.distinct(), "url", "left_anti")
     first = fresh.groupBy("url").agg(F.min(F.struct("root_url", "rank")).alias("_o"))
-    top = frontier.agg(F.max("batch_id").alias("_b"), F.max("seq").alias("_s")).withColumn("_k", F.lit(1))
-    ranked = first.withColumn("_adm", F.row_number().over(Window.orderBy("_o"))).withColumn("_k", F.lit(1))
-    return ranked.join(F.broadcast(top), "_k").select(
-        F.lit(namespace).alias("namespace"), "url",
-        (F.coalesce("_b", F.lit(-1)) + 1).alias("batch_id"),
-        (F.coalesce("_s", F.lit(0)) + F.col("_adm")).alias("seq"),
-        F.lit(ENQUEUED).alias("event"),
-        F.col("_o.root_url").alias("root_url"),
+    batch_id, seq = next_ids(frontier)
+    return numbered(first.select("url", "_o.*"), ["root_url", "rank"], "_admitted").select(
+        F.lit(namespace).alias("namespace"), "url", batch_id.alias("batch_id"), (seq + F.col("_admitted")).alias("seq"),
+        F.lit(ENQUEUED).alias("event"), "root_url",
     )
 
 
 def seed_frontier(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE,
                   app_version: str = S.DEFAULT_APP_VERSION, max_files: int = S.DEFAULT_MAX_FILES,
                   max_products: int = 0) -> DataFrame:
-    """New enqueued rows for every discovered API URL never seen in the namespace."""
+    """New enqueued rows for every discovered API URL never seen in the namespace, as appended to the log."""
     _, _, capped = _capped(spark, data_dir, max_files, max_products, app_version)
     frontier = read_table(spark, data_dir, "frontier_log")
-    return seed_rows(capped, frontier, namespace).drop("root_url")
+    return append_frontier(new_ledger(spark, "seed"), "seed", seed_rows(capped, frontier, namespace).drop("root_url"))
 
 
 def seed_summary(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE,

@@ -9,6 +9,7 @@ from ..operators import frontier as Fr
 from ..session import prepare
 from ..sources.tables import read_log, read_table
 from .ingest import plan_ingest
+from .publish import append_frontier, new_ledger
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +47,9 @@ def next_batch(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
 
 
 def recover_inflight(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
-    """Requeued events for every leased but unsettled URL, oldest lease first."""
+    """Requeued events for every leased but unsettled URL, oldest lease first, as appended to the log."""
     events = _events(spark, data_dir)
-    return Fr.recover_inflight(Fr.frontier_state(events), events, limit)
+    return append_frontier(new_ledger(spark, "recover"), "recover", Fr.recover_inflight(Fr.frontier_state(events), events, limit))
 
 
 def latest_capture(captures: DataFrame) -> DataFrame:
@@ -83,10 +84,10 @@ def settle_events(st: DataFrame, events: DataFrame, outcomes: DataFrame) -> Data
 
 
 def settle_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """done and dead events settling every leased URL that has a captured outcome."""
+    """done and dead events settling every leased URL that has a captured outcome, as appended to the log."""
     events = _events(spark, data_dir)
     plan = plan_ingest(read_table(spark, data_dir, "api_responses"), read_table(spark, data_dir, "product_catalog"))
-    return settle_events(Fr.frontier_state(events), events, plan.outcomes)
+    return append_frontier(new_ledger(spark, "settle"), "settle", settle_events(Fr.frontier_state(events), events, plan.outcomes))
 
 
 def seed_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,10 @@ from ..operators.normalize import BUILT_IN, ENVELOPE, FLAT, NESTED, SiteMapping,
 from ..operators.responses import classify_blocks as add_block_type
 from ..operators.responses import decoded_payloads
 from ..session import prepare
+from ..sources.ledger import Ledger
 from ..sources.tables import CATALOG_FIELDS, once_per_seq, read_table
-from .ingest import dead_letter_rows, normalized_captures, plan_ingest
+from .ingest import normalized_captures, plan_ingest
+from .publish import new_ledger, publish_ingest, published_attempts, published_catalog, published_dead_letters
 
 NORMALIZED_COLUMNS = ["seq"] + CATALOG_FIELDS
 
@@ -98,16 +100,28 @@ def content_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return caps.unionByName(stored)
 
 
-def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog after hash-gated upserts of every successful capture."""
+def _ingested(spark: SparkSession, data_dir: str) -> tuple[Ledger, DataFrame]:
+    """A fresh ledger with the results of ingesting all captures, and the catalog as it was before."""
     captures, catalog = _inputs(spark, data_dir)
-    return plan_ingest(captures, catalog).catalog
+    ledger = new_ledger(spark, "ingest")
+    publish_ingest(ledger, "batch", captures, catalog)
+    return ledger, catalog
+
+
+def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after hash-gated upserts of every successful capture, as published.
+
+    The new snapshot, one dead letter for each failed capture and one attempt for
+    each capture are written below ``spark.checkpoint.dir``.
+    """
+    ledger, catalog = _ingested(spark, data_dir)
+    return published_catalog(ledger, catalog)
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every capture that fails ingestion, with its first failure reason."""
-    captures, catalog = _inputs(spark, data_dir)
-    return dead_letter_rows(plan_ingest(captures, catalog).outcomes)
+    """Every capture that fails ingestion, with its first failure reason; stored by namespace."""
+    ledger, _ = _ingested(spark, data_dir)
+    return published_dead_letters(ledger)
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,16 +134,15 @@ def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per touched SKU: what the merge did, how many captures and changes, and its stamps."""
-    captures, catalog = _inputs(spark, data_dir)
-    plan = plan_ingest(captures, catalog)
-    per_sku = plan.labelled.groupBy("sku").agg(
+    ledger, catalog = _ingested(spark, data_dir)
+    per_sku = published_attempts(ledger).filter(F.col("action").isNotNull()).groupBy("sku").agg(
         F.count("*").alias("captures"),
         F.count_if(F.col("action").isin(INSERTED, UPDATED)).alias("changes"),
         F.max(F.col("action") == INSERTED).alias("_inserted"),
         F.max(F.col("action") == UPDATED).alias("_updated"),
     )
     before = catalog.select("sku", F.col("last_scraped_at").alias("last_scraped_before"))
-    after = plan.catalog.select("sku", F.col("last_scraped_at").alias("last_scraped_after"))
+    after = published_catalog(ledger, catalog).select("sku", F.col("last_scraped_at").alias("last_scraped_after"))
     return per_sku.join(before, "sku", "left").join(after, "sku", "left").select(
         "sku",
         F.when(F.col("_inserted"), F.lit(INSERTED)).when(F.col("_updated"), F.lit(UPDATED))

@@ -10,7 +10,9 @@ from ..operators import proxies as P
 from ..operators import runs as R
 from ..operators.responses import classify_blocks
 from ..session import prepare
+from ..sources.ledger import json_lines
 from ..sources.tables import read_log, read_table
+from .publish import new_ledger
 
 
 # Attempt counters per run, written independently in SQL.
@@ -101,9 +103,15 @@ def run_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def progress_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Progress checkpoints every N attempts and a final one per configured run."""
+    """Progress checkpoints every N attempts and a final one per configured run.
+
+    They are written as one JSON object a line below ``spark.checkpoint.dir`` and read back from there.
+    """
     attempts = _attempts(spark, data_dir)
-    return R.progress_checkpoints(read_table(spark, data_dir, "run_configs"), attempts)
+    rows = R.progress_checkpoints(read_table(spark, data_dir, "run_configs"), attempts)
+    ledger = new_ledger(spark, "checkpoints")
+    ledger.publish("all", {"checkpoints": json_lines(rows)})
+    return ledger.lines("checkpoints").select(F.from_json("value", rows.schema).alias("c")).select("c.*")
 
 
 def trailing_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from ..functions.jsonvalue import parse_exact
 from ..operators import frontier as Fr
 from ..operators import sitemaps as S
 from ..operators.catalog import INSERTED, UPDATED
+from ..operators.ranges import running_max
 from ..session import prepare
 from ..sources.tables import SCHEMAS, once_per_seq, read_log, read_table
 from .discovery import documents
@@ -100,10 +101,10 @@ def late_captures(spark: SparkSession, data_dir: str, lateness_seconds: int = 60
     """Per namespace: captures, late captures and the greatest lag behind event time already seen."""
     prepare(spark)
     caps = read_log(spark, data_dir, "api_responses")
-    w = Window.partitionBy("namespace").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max(F.unix_micros("fetched_at")).over(w)
-    lag = F.greatest(F.coalesce(seen - F.unix_micros("fetched_at"), F.lit(0)), F.lit(0)) / F.lit(1_000_000.0)
-    lagged = caps.select("namespace", lag.alias("lag"))
+    times = caps.select("namespace", "seq", F.unix_micros("fetched_at").alias("_at"))
+    # A capture is never behind itself, so it may count among the times already seen.
+    seen = running_max(times, "namespace", {"_latest": F.col("_at")})
+    lagged = seen.select("namespace", ((F.col("_latest") - F.col("_at")) / F.lit(1_000_000.0)).alias("lag"))
     return lagged.groupBy("namespace").agg(
         F.count("*").alias("captures"),
         F.count_if(F.col("lag") > lateness_seconds).alias("late"),
