@@ -38,24 +38,24 @@ def validation_reason(df: DataFrame) -> DataFrame:
     )
 
 
-def url_owners(valid: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Owner SKU of every product URL claimed by a valid row.
+def url_owners(valid: DataFrame, held: DataFrame) -> DataFrame:
+    """Owner SKU of every product URL claimed by a valid row, and whether it is new.
 
-    A URL held by a stored row belongs to that row's SKU for the whole batch;
-    any other URL belongs to the SKU of its lowest-seq valid row.  Both sides are
+    ``held`` has the product_url and sku of earlier owners, who keep their URLs; any
+    other URL belongs to the SKU of its lowest-seq valid row.  Both sides are
     aggregated per URL before the join, so a URL claimed a million times costs
     one row here.
     """
     claims = valid.groupBy("product_url").agg(F.min_by("sku", "seq").alias("claim_sku"))
-    stored = catalog.groupBy("product_url").agg(F.min("sku").alias("stored_sku"))
+    stored = held.groupBy("product_url").agg(F.min("sku").alias("stored_sku"))
     return claims.join(stored, "product_url", "left").select(
-        "product_url", F.coalesce("stored_sku", "claim_sku").alias("owner_sku")
+        "product_url", F.coalesce("stored_sku", "claim_sku").alias("owner_sku"), F.col("stored_sku").isNull().alias("new_owner"),
     )
 
 
-def with_url_conflicts(valid: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_url_conflicts(valid: DataFrame, owners: DataFrame) -> DataFrame:
     """Add ``owner_sku`` to valid rows; a row is a conflict when it differs from ``sku``."""
-    return valid.join(url_owners(valid, catalog), "product_url", "left")
+    return valid.join(owners.drop("new_owner"), "product_url", "left")
 
 
 def catalog_versions(catalog: DataFrame) -> DataFrame:

@@ -31,10 +31,10 @@ COOLDOWN_SECONDS = 300
 DELIVERED_REASONS = ("empty_payload", "normalize_error", "missing_sku", "bad_type", "url_conflict")
 
 
-def proxy_events(attempts: DataFrame) -> DataFrame:
-    """One row per proxy event: proxy_id, seq, ts, ok (true success, false failure), sub (order within seq)."""
+def event_kinds() -> F.Column:
+    """The proxy events of an attempt in order: true for a success, false for a failure."""
     s, r = F.col("status"), F.col("reason")
-    kinds = (
+    return (
         F.when(s == "success", F.array(F.lit(True)))
         .when((s == "failed") & (r == "no_proxy"), F.array().cast("array<boolean>"))
         .when((s == "failed") & (r == "invalid_json"), F.array(F.lit(True), F.lit(False)))
@@ -42,8 +42,12 @@ def proxy_events(attempts: DataFrame) -> DataFrame:
         .when(s == "failed", F.array(F.lit(False)))
         .otherwise(F.array().cast("array<boolean>"))
     )
+
+
+def proxy_events(attempts: DataFrame) -> DataFrame:
+    """One row per proxy event: proxy_id, seq, ts, ok (true success, false failure), sub (order within seq)."""
     scored = attempts.filter(F.col("proxy_id").isNotNull() & (F.col("proxy_id") != DIRECT))
-    return scored.select("proxy_id", "seq", "ts", F.posexplode(kinds).alias("sub", "ok"))
+    return scored.select("proxy_id", "seq", "ts", F.posexplode(event_kinds()).alias("sub", "ok"))
 
 
 def success_rate(pool: DataFrame, events: DataFrame) -> DataFrame:
@@ -79,11 +83,15 @@ COOLDOWN_SCHEMA = T.StructType([
 
 
 class ProxyState:
-    """Health, counters and cooldown of one proxy, advanced one event at a time."""
+    """Health, counters and cooldown of one proxy, advanced one event at a time.
+
+    ``cooldown`` is the length of a cooldown, in the unit of the event times.
+    """
 
-    __slots__ = ("health", "successes", "failures", "until", "cooldowns", "open")
+    __slots__ = ("health", "successes", "failures", "until", "cooldowns", "open", "cooldown")
 
-    def __init__(self):
+    def __init__(self, cooldown=pd.Timedelta(seconds=COOLDOWN_SECONDS)):
+        self.cooldown = cooldown
         self.health, self.successes, self.failures = START_HEALTH, 0, 0
         self.until, self.cooldowns = None, 0
         self.open = None  # [started_at, until, failures_during] of the running cooldown
@@ -107,7 +115,7 @@ class ProxyState:
         if self.open is not None:
             self.open[2] += 1
         if self.health < COOLDOWN_BELOW and self.until is None:
-            self.until = ts + pd.Timedelta(seconds=COOLDOWN_SECONDS)
+            self.until = ts + self.cooldown
             self.cooldowns += 1
             self.open = [ts, self.until, 0]
 

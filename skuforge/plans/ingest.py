@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.catalog import (
     URL_CONFLICT, capture_versions, catalog_versions, label_changes, merge_catalog,
-    validation_reason, with_url_conflicts,
+    url_owners, validation_reason, with_url_conflicts,
 )
 from ..operators.normalize import BUILT_IN, normalize_routed
 from ..operators.responses import decode
@@ -50,13 +50,19 @@ class IngestPlan:
     outcomes: DataFrame
     labelled: DataFrame
     catalog: DataFrame
+    owners: DataFrame
 
 
-def plan_ingest(captures: DataFrame, catalog: DataFrame, mappings=BUILT_IN) -> IngestPlan:
-    """Plan the ingestion of ``captures`` onto ``catalog`` (the state before)."""
+def plan_ingest(captures: DataFrame, catalog: DataFrame, mappings=BUILT_IN, held: DataFrame | None = None) -> IngestPlan:
+    """Plan the ingestion of ``captures`` onto ``catalog`` (the state before).
+
+    ``held`` names the owners of product URLs (product_url, sku) when they are not
+    the catalog's rows, as when earlier captures of the same run claimed URLs.
+    """
     norm = materialize(normalized_captures(captures, mappings))
     valid = capture_versions(norm.filter(F.col("pre_reason").isNull()))
-    valid = with_url_conflicts(valid, catalog)
+    owners = url_owners(valid, catalog if held is None else held)
+    valid = with_url_conflicts(valid, owners)
     conflict = F.col("owner_sku") != F.col("sku")
     successes = valid.filter(~conflict)
     stored = catalog_versions(catalog).select("sku", F.col("_hash").alias("_stored_hash"))
@@ -73,7 +79,7 @@ def plan_ingest(captures: DataFrame, catalog: DataFrame, mappings=BUILT_IN) -> I
     succeeded = labelled.select(*keep, F.lit(None).cast("string").alias("reason"), "_hash", "action")
     outcomes = failed_early.unionByName(failed_conflict).unionByName(succeeded)
     merged = merge_catalog(labelled, catalog)
-    return IngestPlan(normalized=norm, valid=valid, outcomes=outcomes, labelled=labelled, catalog=merged)
+    return IngestPlan(normalized=norm, valid=valid, outcomes=outcomes, labelled=labelled, catalog=merged, owners=owners)
 
 
 def dead_letter_rows(outcomes: DataFrame) -> DataFrame:

@@ -74,13 +74,20 @@ class Ledger:
         parts = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}").parquet(*[e.path for e in entries])
         return parts.select(schema.fieldNames())
 
-    def table(self, name: str, schema: T.StructType, unit: str | None = None) -> DataFrame:
-        """All published rows of a table, or those of one unit. A table nobody wrote is empty."""
-        return self._read(name, [e for e in self.entries() if e.name == name and unit in (None, e.unit)], schema)
+    def table(self, name: str, schema: T.StructType, unit: str | None = None, before: str | None = None) -> DataFrame:
+        """All published rows of a table, those of one unit, or those of all units but ``before``.
 
-    def latest(self, name: str, schema: T.StructType) -> DataFrame | None:
-        """The part published last: the current snapshot of a table that each unit writes in full."""
-        entries = [e for e in self.entries() if e.name == name]
+        A table nobody wrote is empty.
+        """
+        return self._read(name, [e for e in self.entries() if e.name == name and unit in (None, e.unit) and e.unit != before], schema)
+
+    def latest(self, name: str, schema: T.StructType, before: str | None = None) -> DataFrame | None:
+        """The part published last: the current snapshot of a table that each unit writes in full.
+
+        A unit that builds on the last snapshot names itself in ``before``, so that it
+        never builds on its own when it is repeated.
+        """
+        entries = [e for e in self.entries() if e.name == name and e.unit != before]
         return self._read(name, entries[-1:], schema) if entries else None
 
     def lines(self, name: str) -> DataFrame:

@@ -1,27 +1,36 @@
 """Streaming versions of the crawl jobs.
 
 Every job reads its table as a file stream (files or folders named ``<table>*.parquet``,
-declared schema), keeps its progress in a checkpoint and writes results with
-``foreachBatch`` to a folder keyed by micro-batch id.  A retried micro-batch
-overwrites its own folder, so restarts never double count; readers take the
-newest complete snapshot.
+declared schema), keeps its progress and state in a checkpoint and publishes the
+results of each micro-batch to a ledger.  A micro-batch that is repeated after a stop
+replaces its own results and builds on those of the batches before it, so restarts
+never count anything twice.
 
-Jobs that keep running results (counts, windows) use Spark's state store;
-ingestion keeps the catalog itself as the state, one snapshot per micro-batch.
+Counts, windows, queue states and proxy health are kept in Spark's state store;
+ingestion keeps the catalog and the owners of product URLs in its published tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import frontier as Fr
 from ..operators import runs as R
+from ..operators.proxies import DIRECT, HEALTH_SCHEMA, RESET_HEALTH, START_HEALTH
 from ..operators.responses import classify_blocks
-from ..plans.ingest import attempt_rows, dead_letter_rows, plan_ingest
+from ..plans.ingest import plan_ingest
 from ..plans.ingestion import site_counts
+from ..plans.publish import CATALOG, DEAD_LETTERS, OUTCOMES, ingested_tables, published_attempts, published_catalog
 from ..session import prepare, scratch_path
-from ..sources.tables import SCHEMAS, read_table
+from ..sources.ledger import Ledger
+from ..sources.tables import PRODUCT_CATALOG, SCHEMAS, read_table
+from .keyed import proxy_changes, url_changes
+
+RESULT = "result"
+OWNERS = "url_owners"
+OWNER_ROWS = T.StructType([T.StructField("product_url", T.StringType()), T.StructField("sku", T.StringType())])
 
 
 def stream_of(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,60 +41,78 @@ def stream_of(spark: SparkSession, data_dir: str, name: str, files_per_batch: in
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
-def _snapshot_writer(out_dir: str):
-    """foreachBatch sink writing each micro-batch's full result to ``out_dir/batch=<id>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-    return write
-
-
-def latest_snapshot(spark: SparkSession, out_dir: str, schema=None) -> DataFrame:
-    """The newest snapshot written by a snapshot sink."""
-    snaps = spark.read.parquet(out_dir)
-    newest = snaps.agg(F.max("batch").alias("batch"))
-    return snaps.join(newest, "batch", "left_semi").drop("batch")
+def _run(rows: DataFrame, sink, checkpoint: str) -> None:
+    """Process all that has arrived; ``sink(batch, unit)`` publishes the updates of each micro-batch."""
+    query = rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: sink(batch, f"batch-{number}"))
+    query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def _run(query_df: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
-    q = (query_df.writeStream.outputMode(mode).foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+def _keep_current(rows: DataFrame, ledger: Ledger, keys: list[str], checkpoint: str) -> DataFrame:
+    """Run a stream whose updates replace earlier rows of the same keys; return the rows as they stand."""
+    def merge(batch: DataFrame, unit: str) -> None:
+        earlier = ledger.latest(RESULT, rows.schema, before=unit)
+        if earlier is not None:
+            batch = earlier.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        ledger.publish(unit, {RESULT: batch})
 
-
-def _upsert_writer(out_dir: str, keys: list[str]):
-    """foreachBatch sink for update mode: merge updated keys into the previous snapshot."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            prev = spark.read.parquet(out_dir)
-            prev = prev.filter(F.col("batch") < batch_id)
-            newest = prev.agg(F.max("batch").alias("batch"))
-            prev = prev.join(newest, "batch", "left_semi").drop("batch")
-            merged = prev.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            merged = batch
-        merged.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-    return write
+    _run(rows, merge, checkpoint)
+    current = ledger.latest(RESULT, rows.schema)
+    return ledger.table(RESULT, rows.schema) if current is None else current
 
 
 def run_stats_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Per-run counters kept current from the attempt stream; re-delivered seqs count once."""
     prepare(spark)
     attempts = stream_of(spark, data_dir, "attempt_log").dropDuplicates(["seq"])
-    _run(R.run_stats(attempts), _upsert_writer(out_dir, ["run_id"]), checkpoint)
-    return latest_snapshot(spark, out_dir)
+    return _keep_current(R.run_stats(attempts), Ledger(spark, out_dir), ["run_id"], checkpoint)
 
 
-def dedupe_urls_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
+def dedupe_urls_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Each submitted (namespace, url) emitted once, at its first enqueued row; the seen set never expires."""
     prepare(spark)
-    subs = Fr.clean_submissions(stream_of(spark, data_dir, "frontier_log"))
-    first = subs.groupBy("namespace", "url").agg(F.min(F.struct("batch_id", "seq")).alias("_first"))
-    shaped = first.select("namespace", "url", "_first.batch_id", "_first.seq")
-    _run(shaped, _upsert_writer(out_dir, ["namespace", "url"]), checkpoint)
-    return latest_snapshot(spark, out_dir)
+    ledger = Ledger(spark, out_dir)
+    changes = url_changes(stream_of(spark, data_dir, "frontier_log", files_per_batch))
+    columns = ["namespace", "url", "batch_id", "seq"]
+    _run(changes, lambda batch, unit: ledger.publish(unit, {RESULT: batch.filter("was is null").select(columns)}), checkpoint)
+    return ledger.table(RESULT, T.StructType([changes.schema[c] for c in columns]))
+
+
+def queue_metrics_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Pending, processing, dead, seen and done URLs per namespace, updated by the URLs that change state."""
+    prepare(spark)
+    ledger = Ledger(spark, out_dir)
+    changes = url_changes(stream_of(spark, data_dir, "frontier_log", files_per_batch))
+    states = {"pending": Fr.PENDING, "processing": Fr.PROCESSING, "dlq": Fr.DEAD, "seen": None, "done": Fr.DONE}
+    schema = T.StructType([T.StructField("namespace", T.StringType()), *[T.StructField(c, T.LongType()) for c in states]])
+
+    def inside(column: str, state: str | None) -> F.Column:
+        return F.count_if(F.col(column).isNotNull() if state is None else F.col(column) == state)
+
+    def add(batch: DataFrame, unit: str) -> None:
+        counts = batch.groupBy("namespace").agg(*[(inside("now", s) - inside("was", s)).alias(c) for c, s in states.items()])
+        earlier = ledger.latest(RESULT, schema, before=unit)
+        if earlier is not None:
+            counts = earlier.unionByName(counts).groupBy("namespace").agg(*[F.sum(c).alias(c) for c in states])
+        ledger.publish(unit, {RESULT: counts})
+
+    _run(changes, add, checkpoint)
+    current = ledger.latest(RESULT, schema)
+    return ledger.table(RESULT, schema) if current is None else current
+
+
+def proxy_health_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Health, counts and cooldown of every configured proxy as of the latest attempt."""
+    prepare(spark)
+    changes = proxy_changes(stream_of(spark, data_dir, "attempt_log", files_per_batch))
+    current = _keep_current(changes, Ledger(spark, out_dir), ["proxy_id"], checkpoint)
+    over = F.col("until") < current.agg(F.max("latest")).scalar()
+    until = F.when(over, None).otherwise(F.col("until"))
+    pool = read_table(spark, data_dir, "proxy_pool").filter(F.col("proxy_id") != DIRECT).select("proxy_id")
+    return pool.join(current, "proxy_id", "left").select(
+        "proxy_id", F.when(over, RESET_HEALTH).otherwise(F.coalesce("health", F.lit(START_HEALTH))).cast("int").alias("health"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("successes", "failures")],
+        until.isNotNull().alias("cooling"), F.timestamp_micros(until).alias("cooldown_until"), F.coalesce("cooldowns", F.lit(0)).alias("cooldowns"),
+    ).select(HEALTH_SCHEMA.fieldNames())
 
 
 def block_counts_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
@@ -97,8 +124,7 @@ def block_counts_stream(spark: SparkSession, data_dir: str, out_dir: str, checkp
     counts = classify_blocks(caps).groupBy(F.window("fetched_at", "1 minute").alias("w"), "block_type").agg(
         F.count("*").alias("responses")
     ).select(F.col("w.start").alias("minute"), "block_type", "responses")
-    _run(counts, _upsert_writer(out_dir, ["minute", "block_type"]), checkpoint)
-    return latest_snapshot(spark, out_dir)
+    return _keep_current(counts, Ledger(spark, out_dir), ["minute", "block_type"], checkpoint)
 
 
 def failure_signal_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str,
@@ -112,9 +138,9 @@ def failure_signal_stream(spark: SparkSession, data_dir: str, out_dir: str, chec
     ).agg(F.count("*").alias("events"), F.count_if(F.col("status") == R.FAILED).alias("failures"))
     shaped = grouped.select("run_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                             "events", "failures")
-    _run(shaped, _upsert_writer(out_dir, ["run_id", "window_start"]), checkpoint)
+    current = _keep_current(shaped, Ledger(spark, out_dir), ["run_id", "window_start"], checkpoint)
     rate = F.col("failures") * 100.0 / F.col("events")
-    return latest_snapshot(spark, out_dir).select(
+    return current.select(
         "run_id", "window_start", "window_end", "events", "failures", rate.alias("failure_rate"),
         R.signal(rate).alias("signal"),
     )
@@ -124,40 +150,29 @@ def ingest_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint:
                   files_per_batch: int | None = None) -> DataFrame:
     """Continuous hash-gated ingestion: each micro-batch is one upsert onto the previous catalog snapshot.
 
-    Writes ``catalog/batch=<id>`` (complete snapshot), ``dead_letters/batch=<id>``
-    and ``attempts/batch=<id>``.  A seq already present in an earlier batch's
-    attempts is a re-delivery and is skipped; late rows are applied.
+    Publishes the complete catalog, dead letters, attempts and newly claimed product
+    URLs of each micro-batch together.  A URL belongs to the stored row that held it
+    before the stream began, else to the first valid capture that claimed it in any
+    batch.  A seq that has an attempt already is a re-delivery and is skipped; late
+    rows are applied.
     """
     prepare(spark)
     base = read_table(spark, data_dir, "product_catalog")
+    ledger = Ledger(spark, out_dir)
+
+    def upsert(batch: DataFrame, unit: str) -> None:
+        batch = batch.join(published_attempts(ledger, before=unit).select("seq"), "seq", "left_anti")
+        catalog = ledger.latest(CATALOG, PRODUCT_CATALOG, before=unit)
+        catalog = base if catalog is None else catalog
+        held = base.select("product_url", "sku").unionByName(ledger.table(OWNERS, OWNER_ROWS, before=unit))
+        plan = plan_ingest(batch, catalog, held=held)
+        claimed = plan.owners.filter("new_owner").select("product_url", F.col("owner_sku").alias("sku"))
+        ledger.publish(unit, {OUTCOMES: plan.outcomes})
+        decided = ledger.table(OUTCOMES, plan.outcomes.schema, unit)
+        ledger.publish(unit, {OWNERS: claimed, **ingested_tables(decided, catalog)}, {DEAD_LETTERS: "namespace"})
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        try:
-            done = s.read.parquet(f"{out_dir}/attempts").filter(F.col("batch") < batch_id).select("seq")
-            batch = batch.join(done, "seq", "left_anti")
-            snaps = s.read.parquet(f"{out_dir}/catalog").filter(F.col("batch") < batch_id)
-            newest = snaps.agg(F.max("batch").alias("batch"))
-            catalog = snaps.join(newest, "batch", "left_semi").drop("batch")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-            catalog = base
-        plan = plan_ingest(batch, catalog)
-        plan.catalog.write.mode("overwrite").parquet(f"{out_dir}/catalog/batch={batch_id}")
-        dead_letter_rows(plan.outcomes).write.mode("overwrite").parquet(f"{out_dir}/dead_letters/batch={batch_id}")
-        attempt_rows(plan.outcomes).write.mode("overwrite").parquet(f"{out_dir}/attempts/batch={batch_id}")
-
-    captures = stream_of(spark, data_dir, "api_responses", files_per_batch)
-    q = (captures.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    try:
-        return latest_snapshot(spark, f"{out_dir}/catalog")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return base
+    _run(stream_of(spark, data_dir, "api_responses", files_per_batch), upsert, checkpoint)
+    return published_catalog(ledger, base)
 
 
 def _fresh(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -175,6 +190,16 @@ def stream_dedupe_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_urls_stream(spark, data_dir, *_fresh(spark, "stream_dedupe_urls"))
 
 
+def stream_queue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue counts per namespace kept current from the frontier stream."""
+    return queue_metrics_stream(spark, data_dir, *_fresh(spark, "stream_queue_metrics"))
+
+
+def stream_proxy_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health and cooldown of every proxy kept current from the attempt stream."""
+    return proxy_health_stream(spark, data_dir, *_fresh(spark, "stream_proxy_health"))
+
+
 def stream_block_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute block-type counts from the capture stream."""
     return block_counts_stream(spark, data_dir, *_fresh(spark, "stream_block_counts"))

@@ -1,8 +1,15 @@
+import json
 import os
+from datetime import datetime, timedelta
 
+from skuforge.operators import frontier as Fr
+from skuforge.operators import proxies as P
 from skuforge.operators.runs import run_stats
-from skuforge.plans.ingest import plan_ingest
-from skuforge.sources.tables import once_per_seq, read_table
+from skuforge.plans.ingest import attempt_rows, dead_letter_rows, plan_ingest
+from skuforge.plans.publish import published_attempts, published_dead_letters
+from skuforge.sources.ledger import Ledger
+from skuforge.sources.tables import SCHEMAS, once_per_seq, read_table
+from skuforge.streaming import jobs
 from skuforge.streaming.jobs import ingest_stream, run_stats_stream
 
 
@@ -18,6 +25,13 @@ def _split(spark, src, dst, name, parts):
         os.rename(f"{dst}/_tmp{i}/{part}", f"{dst}/{name}-{i:03d}.parquet")
 
 
+def _same(got, want, columns=None):
+    """Whether two DataFrames hold the same rows, in any order."""
+    columns = columns or want.columns
+    key = lambda row: [(v is not None, str(v)) for v in row]
+    assert sorted(map(tuple, got.select(columns).collect()), key=key) == sorted(map(tuple, want.select(columns).collect()), key=key)
+
+
 def test_stream_ingest_equals_batch_across_restart(spark, data_root, scratch):
     src = f"{data_root}/sf0.001"
     data = f"{scratch}/data"
@@ -28,11 +42,61 @@ def test_stream_ingest_equals_batch_across_restart(spark, data_root, scratch):
     ingest_stream(spark, data, out, ckpt, files_per_batch=1)
     # A restart with nothing new must leave the result as it was.
     streamed = ingest_stream(spark, data, out, ckpt, files_per_batch=1)
-    batch = plan_ingest(read_table(spark, src, "api_responses"), read_table(spark, src, "product_catalog")).catalog
-    cols = ["sku", "product_url", "price_amount", "source_site", "first_scraped_at", "last_scraped_at"]
-    assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
-    attempts = spark.read.parquet(f"{out}/attempts")
-    assert attempts.count() == attempts.select("seq").distinct().count()
+    plan = plan_ingest(read_table(spark, src, "api_responses"), read_table(spark, src, "product_catalog"))
+    _same(streamed, plan.catalog, ["sku", "product_url", "price_amount", "source_site", "first_scraped_at", "last_scraped_at"])
+    _same(published_attempts(Ledger(spark, out)), attempt_rows(plan.outcomes))
+    _same(published_dead_letters(Ledger(spark, out)), dead_letter_rows(plan.outcomes))
+
+
+def test_a_url_keeps_its_owner_across_batches(spark, scratch):
+    """A moves from page 1 to page 2, then B claims page 1, which still belongs to A. The captures are made up."""
+    pages = [("A", 1), ("A", 2), ("B", 1), ("C", 9), ("A", 9)]
+    rows = []
+    for seq, (sku, page) in enumerate(pages):
+        body = json.dumps({"response": {"sku": sku, "id": sku, "url": f"https://www.mirakart.example/p/{page}/p/x", "price": seq}})
+        rows.append((seq, "n", "r", f"https://www.mirakart.example/api?n={seq}", datetime(2026, 3, 1) + timedelta(seconds=seq), "p", 200, body, None))
+    stored = [("D", "https://www.mirakart.example/p/9/p/x", *[None] * 10, datetime(2026, 1, 1), datetime(2026, 1, 1), "0" * 64)]
+    spark.createDataFrame(rows, SCHEMAS["api_responses"]).coalesce(1).write.parquet(f"{scratch}/all/api_responses.parquet")
+    spark.createDataFrame(stored, SCHEMAS["product_catalog"]).write.parquet(f"{scratch}/data/product_catalog.parquet")
+    _split(spark, f"{scratch}/all", f"{scratch}/data", "api_responses", 5)
+    streamed = ingest_stream(spark, f"{scratch}/data", f"{scratch}/out", f"{scratch}/progress", files_per_batch=1)
+    plan = plan_ingest(read_table(spark, f"{scratch}/all", "api_responses"), read_table(spark, f"{scratch}/data", "product_catalog"))
+    _same(streamed, plan.catalog, ["sku", "product_url", "price_amount"])
+    attempts = published_attempts(Ledger(spark, f"{scratch}/out"))
+    _same(attempts, attempt_rows(plan.outcomes))
+    assert [r.reason for r in attempts.orderBy("seq").collect()] == [None, None, "url_conflict", "url_conflict", "url_conflict"]
+
+
+def test_keyed_streams_equal_batch_for_any_split(spark, data_root, scratch):
+    """Files of a few rows each, the last one delivering earlier rows again, and a restart half way."""
+    src, data = f"{data_root}/odd", f"{scratch}/data"
+    os.makedirs(data)
+    read_table(spark, src, "proxy_pool").write.parquet(f"{data}/proxy_pool.parquet")
+    for name, order in (("frontier_log", ["batch_id", "seq"]), ("attempt_log", ["seq"])):
+        log = read_table(spark, src, name)
+        rows = log.orderBy(order).collect()
+        cuts = [0, 7, len(rows) // 3, len(rows) // 2, len(rows)]
+        parts = [rows[a:b] for a, b in zip(cuts, cuts[1:])] + [rows[3:len(rows) // 4]]
+        for i, part in enumerate(parts):
+            spark.createDataFrame(part, log.schema).coalesce(1).write.parquet(f"{scratch}/{name}/{i}")
+    events = once_per_seq(read_table(spark, src, "frontier_log"))
+    attempts = once_per_seq(read_table(spark, src, "attempt_log"))
+    as_of = attempts.selectExpr("max(ts) _as_of")
+    expected = {
+        "frontier_log": {jobs.dedupe_urls_stream: Fr.enqueue_unseen(events), jobs.queue_metrics_stream: Fr.queue_metrics(Fr.frontier_state(events))},
+        "attempt_log": {jobs.proxy_health_stream: P.replay(read_table(spark, src, "proxy_pool"), P.proxy_events(attempts), as_of)},
+    }
+    for name, streams in expected.items():
+        for arrived in (2, 5):  # the stream stops after two files and starts again when the others have come
+            for i in range(arrived):
+                part = next(f for f in os.listdir(f"{scratch}/{name}/{i}") if f.endswith(".parquet"))
+                if not os.path.exists(f"{data}/{name}-{i}.parquet"):
+                    os.link(f"{scratch}/{name}/{i}/{part}", f"{data}/{name}-{i}.parquet")
+                    os.utime(f"{data}/{name}-{i}.parquet", (1e9 + i, 1e9 + i))
+            for stream, want in streams.items():
+                got = stream(spark, data, f"{scratch}/{stream.__name__}", f"{scratch}/{stream.__name__}-progress", 1)
+                if arrived == 5:
+                    _same(got, want)
 
 
 def test_stream_run_stats_equals_batch(spark, data_root, scratch):
