@@ -51,3 +51,27 @@ def query_value(url: Column, name: str) -> Column:
     first = F.get(hits, 0)
     value = F.regexp_extract(first, r"(?s)^[^=]*=(.*)$", 1)
     return F.coalesce(F.try_url_decode(value), value)
+
+
+def words_of(col: Column) -> Column:
+    """The non-empty pieces of a text between white space."""
+    return F.filter(F.split(col, rf"(?U){_WS}+"), lambda word: word != "")
+
+
+def host_of(url: Column) -> Column:
+    """The lower-cased host of a URL: between '://' and the next '/', '?', '#' or the end; null when missing or empty."""
+    return F.nullif(F.lower(F.regexp_extract(url, r"^.*?://([^/?#]*)", 1)), F.lit(""))
+
+
+def plain_decimal(number: Column) -> Column:
+    """A double as decimal text with all its digits: no exponent, no trailing zeros, equal texts for equal numbers."""
+    text = (number + F.lit(0.0)).cast("string")  # adding 0 turns -0.0 into 0.0
+    pattern = r"^-?(\d)\.(\d+)E(-?\d+)$"
+    digits = F.concat(F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2))
+    power = F.regexp_extract(text, pattern, 3).try_cast("int")
+    large = F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0")
+    spelled = F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)).otherwise(
+        F.concat(F.substring(large, F.lit(1), power + 1), F.lit("."), F.substring(large, power + 2, F.length(large)))
+    )
+    plain = F.when(power.isNotNull(), F.concat(F.when(text.startswith("-"), "-").otherwise(""), spelled)).otherwise(text)
+    return F.regexp_replace(F.regexp_replace(plain, r"(\.\d*?)0+$", "$1"), r"\.$", "")

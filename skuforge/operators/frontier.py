@@ -46,8 +46,8 @@ def enqueue_unseen(events: DataFrame) -> DataFrame:
     return first.select("namespace", "url", "_first.batch_id", "_first.seq")
 
 
-def frontier_state(events: DataFrame) -> DataFrame:
-    """Current state of every admitted URL and the (batch_id, seq) of its last applied event."""
+def applied_events(events: DataFrame) -> DataFrame:
+    """The events that changed a URL's state, from the one that admitted it on; URLs are cleaned."""
     ev = clean_urls(events)
     key = ["namespace", "url"]
     order = Window.partitionBy(*key).orderBy("batch_id", "seq")
@@ -69,7 +69,12 @@ def frontier_state(events: DataFrame) -> DataFrame:
         | ((F.col("event") == LEASED) & F.coalesce(F.col("_prev_lr") != LEASED, F.lit(True)))
         | ((F.col("event") == REQUEUED) & (F.col("_prev_lr") == LEASED))
     )
-    last = live.filter(applied).groupBy(*key).agg(
+    return live.filter(applied).select(*events.columns)
+
+
+def frontier_state(events: DataFrame) -> DataFrame:
+    """Current state of every admitted URL and the (batch_id, seq) of its last applied event."""
+    last = applied_events(events).groupBy("namespace", "url").agg(
         F.max_by(F.struct("event", "batch_id", "seq"), F.struct("batch_id", "seq")).alias("_last")
     )
     state = (
@@ -83,6 +88,23 @@ def frontier_state(events: DataFrame) -> DataFrame:
     )
 
 
+def compact(events: DataFrame) -> DataFrame:
+    """The few events per URL that a replay needs: the admitting one, the last lease and the last applied one.
+
+    A URL that was never admitted keeps its first event, so that it still counts as
+    seen. Everything else goes. Replaying the result gives the same states and the
+    same queue order, and compacting it again changes nothing.
+    """
+    place = F.struct("batch_id", "seq", "event")
+    key = ["namespace", "url"]
+    needed = applied_events(events).groupBy(*key).agg(
+        F.min(place).alias("admitted"), F.max(F.when(F.col("event") == LEASED, place)).alias("leased"), F.max(place).alias("last")
+    ).select(*key, F.array_distinct(F.array_compact(F.array("admitted", "leased", "last"))).alias("kept"))
+    unknown = clean_urls(events).groupBy(*key).agg(F.min(place).alias("first"), F.count_if(F.col("event") == ENQUEUED).alias("enqueued"))
+    unknown = unknown.filter("enqueued = 0").select(*key, F.array("first").alias("kept"))
+    return needed.unionByName(unknown).select("*", F.explode("kept").alias("e")).select("e.seq", "e.batch_id", *key, "e.event")
+
+
 def queue_metrics(states: DataFrame) -> DataFrame:
     """Pending, processing, dead, seen and done URLs per namespace."""
     return states.groupBy("namespace").agg(

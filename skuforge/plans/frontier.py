@@ -41,6 +41,19 @@ def queue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fr.queue_metrics(states(spark, data_dir))
 
 
+def compact_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frontier log cut to the events that queue states and pop order need, written as a new table.
+
+    Both logs are replayed; a difference between their states stops the job.
+    """
+    events = _events(spark, data_dir)
+    compacted = append_frontier(new_ledger(spark, "compact"), "compact", Fr.compact(events))
+    whole, kept = Fr.frontier_state(events), Fr.frontier_state(compacted)
+    if not whole.subtract(kept).isEmpty() or not kept.subtract(whole).isEmpty():
+        raise RuntimeError("the compacted frontier log replays to other states than the whole one")
+    return compacted
+
+
 def next_batch(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The next N pending URLs per namespace in pop order."""
     return Fr.next_batch(states(spark, data_dir), n)

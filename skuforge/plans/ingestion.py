@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.catalog import INSERTED, UPDATED, catalog_versions
+from ..operators.matching import match_products as find_matches
 from ..operators.normalize import BUILT_IN, ENVELOPE, FLAT, NESTED, SiteMapping, flat_fields, vstr
+from ..operators.payloads import payload_shapes as find_shapes
 from ..operators.responses import classify_blocks as add_block_type
-from ..operators.responses import decoded_payloads
+from ..operators.responses import decode, decoded_payloads
 from ..session import prepare
 from ..sources.ledger import Ledger
 from ..sources.tables import CATALOG_FIELDS, once_per_seq, read_table
@@ -39,6 +41,19 @@ def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_payloads(once_per_seq(captures))
 
 
+def payload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and kind of value in the retailers' payloads, with its captures and first and last sighting."""
+    captures, _ = _inputs(spark, data_dir)
+    decoded = decode(once_per_seq(captures)).filter(F.col("reason").isNull())
+    return find_shapes(decoded.select("url", "fetched_at", F.to_json("_v").alias("payload")))
+
+
+def match_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same products at other retailers in the refreshed catalog, with both prices."""
+    captures, catalog = _inputs(spark, data_dir)
+    return find_matches(plan_ingest(captures, catalog).catalog)
+
+
 def _normalized(spark, data_dir, mappings=BUILT_IN, only=None) -> DataFrame:
     captures, _ = _inputs(spark, data_dir)
     df = normalized_captures(captures, mappings).filter(F.col("reason").isNull())

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.jsonvalue import parse_exact
+from ..functions.text import plain_decimal
 from ..operators import frontier as Fr
 from ..operators import sitemaps as S
 from ..operators.catalog import INSERTED, UPDATED
@@ -54,19 +56,22 @@ def catalog_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows violating each catalog constraint, one row per check."""
     prepare(spark)
     c = read_table(spark, data_dir, "product_catalog")
-    sku_n = F.count("*").over(Window.partitionBy("sku"))
-    url_n = F.count("*").over(Window.partitionBy("product_url"))
-    flagged = c.select(
-        (F.col("sku").isNotNull() & (sku_n > 1)).alias("duplicate_sku"),
-        (F.col("product_url").isNotNull() & (url_n > 1)).alias("duplicate_product_url"),
-        (F.col("sku").isNull() | F.col("product_url").isNull() | F.col("first_scraped_at").isNull()
-         | F.col("last_scraped_at").isNull() | F.col("version_hash").isNull()).alias("missing_required"),
-        (F.col("version_hash").isNotNull() & ~F.col("version_hash").rlike("^[0-9a-fA-F]{64}$")).alias("bad_version_hash"),
-        (F.col("last_scraped_at") < F.col("first_scraped_at")).alias("stamps_out_of_order"),
-        (F.col("raw_payload").isNotNull() & parse_exact(F.col("raw_payload")).isNull()).alias("raw_payload_not_json"),
-    )
-    checks = [f.name for f in flagged.schema.fields]
-    totals = flagged.agg(*[F.count_if(F.coalesce(F.col(n), F.lit(False))).alias(n) for n in checks])
+
+    def repeated(column: str) -> F.Column:
+        """Rows that share their value of a column with another row."""
+        counts = c.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("rows"))
+        return F.coalesce(counts.filter("rows > 1").agg(F.sum("rows")).scalar(), F.lit(0))
+
+    rules = {
+        "missing_required": F.col("sku").isNull() | F.col("product_url").isNull() | F.col("first_scraped_at").isNull()
+        | F.col("last_scraped_at").isNull() | F.col("version_hash").isNull(),
+        "bad_version_hash": F.col("version_hash").isNotNull() & ~F.col("version_hash").rlike("^[0-9a-fA-F]{64}$"),
+        "stamps_out_of_order": F.col("last_scraped_at") < F.col("first_scraped_at"),
+        "raw_payload_not_json": F.col("raw_payload").isNotNull() & parse_exact(F.col("raw_payload")).isNull(),
+    }
+    totals = c.agg(*[F.count_if(F.coalesce(rule, F.lit(False))).alias(name) for name, rule in rules.items()])
+    totals = totals.withColumns({"duplicate_sku": repeated("sku"), "duplicate_product_url": repeated("product_url")})
+    checks = ["duplicate_sku", "duplicate_product_url", *rules]
     stacked = ", ".join(f"'{n}', `{n}`" for n in checks)
     return totals.selectExpr(f"stack({len(checks)}, {stacked}) as (check, violations)")
 
@@ -77,10 +82,11 @@ def delivery_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for name in ("api_responses", "frontier_log", "attempt_log"):
         t = read_table(spark, data_dir, name)
-        cols = [f.name for f in SCHEMAS[name].fields]
+        # JSON would cut times to milliseconds.
+        cols = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in SCHEMAS[name].fields]
         per_seq = t.groupBy("seq").agg(
             F.count("*").alias("n"),
-            F.count_distinct(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})).alias("v"),
+            F.count_distinct(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})).alias("v"),
         )
         parts.append(per_seq.agg(
             F.lit(name).alias("table_name"),
@@ -159,10 +165,9 @@ def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     hist = version_history(plan, read_table(spark, data_dir, "product_catalog"))
     w = Window.partitionBy("sku").orderBy("version_no")
     fields = ["price_amount", "availability_status", "product_name", "brand", "image_url"]
-    text = {f: (F.col(f).cast("decimal(38,10)").cast("string") if f == "price_amount" else F.col(f)) for f in fields}
     prev = hist
     for f in fields:
-        prev = prev.withColumn(f"_t_{f}", text[f] if f != "price_amount" else _plain(F.col(f)))
+        prev = prev.withColumn(f"_t_{f}", plain_decimal(F.col(f)) if f == "price_amount" else F.col(f))
         prev = prev.withColumn(f"_p_{f}", F.lag(f"_t_{f}").over(w))
     prev = prev.withColumn("_has_prev", F.lag("version_no").over(w).isNotNull())
     entries = F.array(*[
@@ -177,14 +182,6 @@ def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _plain(price) -> F.Column:
-    """A price as plain decimal text (no exponent, no trailing zeros), however great or small."""
-    usual = price.try_cast("decimal(38,12)").cast("string")
-    size = F.abs(price)
-    text = F.when((size < 1e15) & ((size >= 1e-3) | (size == 0)), usual).when(price.isNotNull(), F.format_string("%.330f", price))
-    return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-
-
 def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Price quartiles and tail percentiles per site of the refreshed catalog, within 1 % rank error."""
     plan = _plan(spark, data_dir)

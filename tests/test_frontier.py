@@ -52,3 +52,17 @@ def test_pop_order_and_recovery(spark):
     leased = events.unionByName(spark.createDataFrame([(10, 4, "n", "c", "leased")], events.schema))
     rec = Fr.recover_inflight(Fr.frontier_state(leased), leased).collect()
     assert [(r.url, r.batch_id, r.seq, r.event) for r in rec] == [("c", 5, 11, "requeued")]
+
+
+def test_a_compacted_log_keeps_states_and_order(spark, data_root):
+    for sub in ("odd", "sf0.001"):
+        events = once_per_seq(read_table(spark, f"{data_root}/{sub}", "frontier_log"))
+        events = events.unionByName(spark.createDataFrame([(10**9, 5, "default", " never admitted", "leased"), (10**9 + 1, 6, "default", "never admitted", "done")], events.schema))
+        kept = Fr.compact(events)
+        rows = lambda df: sorted(map(tuple, df.collect()))
+        for job in (Fr.frontier_state, Fr.enqueue_unseen, lambda e: Fr.next_batch(Fr.frontier_state(e), 50)):
+            assert rows(job(kept)) == rows(job(events))
+        assert rows(Fr.compact(kept)) == rows(kept)
+        per_url = kept.groupBy("namespace", "url").count()
+        assert per_url.selectExpr("max(count)").first()[0] <= 3
+        assert [r.seq for r in kept.filter("url = 'never admitted'").collect()] == [10**9]
