@@ -19,6 +19,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.tables import CATALOG_FIELDS
 from .jsonvalue import parse_exact
@@ -84,16 +85,36 @@ def settled(text: str) -> str:
     return "".join(out)
 
 
+@F.pandas_udf(T.StringType())
+def _settle(texts: pd.Series) -> pd.Series:
+    return texts.map(settled, na_action="ignore")
+
+
+def _is_open(native: Column) -> Column:
+    """Whether the native steps may have left something over in a canonical text."""
+    return F.coalesce(native.rlike(_UNSETTLED) & ~native.startswith(_NOT_JSON), F.lit(False))
+
+
 def with_canonical(df: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``name``: the native canonical text, finished where the native steps left something over."""
+    df, native = df.withColumn(name, text), F.col(name)
+    return df.withColumn(name, F.coalesce(_settle(F.when(_is_open(native), native)), native))
 
-    @F.pandas_udf("string")
-    def settle(texts: pd.Series) -> pd.Series:
-        return texts.map(settled, na_action="ignore")
 
-    df, native = df.withColumn(name, text), F.col(name)
-    rest = F.when(native.rlike(_UNSETTLED) & ~native.startswith(_NOT_JSON), native)
-    return df.withColumn(name, F.coalesce(settle(rest), native))
+def with_native_version(df: DataFrame, text: Column) -> DataFrame:
+    """Add ``_hash`` where native functions can give it, and ``_open``, the text to finish, elsewhere."""
+    df = df.withColumn("_open", text)
+    df = df.withColumn("_hash", F.when(~_is_open(F.col("_open")), row_version_hash("_open")))
+    return df.withColumn("_open", F.when(F.col("_hash").isNull(), F.col("_open")))
+
+
+def with_finished_version(df: DataFrame) -> DataFrame:
+    """Complete ``with_native_version`` on stored rows; only those with an open text pass through Python."""
+    left = df.filter(F.col("_open").isNotNull())
+    if left.isEmpty():
+        return df.drop("_open")
+    finished = left.withColumn("_open", _settle("_open")).withColumn("_hash", row_version_hash("_open"))
+    return df.filter(F.col("_open").isNull()).unionByName(finished).drop("_open")
 
 
 def canonical_json(v: Column) -> Column:

@@ -18,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.hashing import canonical_json, with_finished_version, with_native_version
 from ..operators.catalog import (
-    URL_CONFLICT, capture_versions, catalog_versions, label_changes, merge_catalog,
+    URL_CONFLICT, catalog_versions, label_changes, merge_catalog,
     url_owners, validation_reason, with_url_conflicts,
 )
 from ..operators.normalize import BUILT_IN, normalize_routed
@@ -59,8 +60,10 @@ def plan_ingest(captures: DataFrame, catalog: DataFrame, mappings=BUILT_IN, held
     ``held`` names the owners of product URLs (product_url, sku) when they are not
     the catalog's rows, as when earlier captures of the same run claimed URLs.
     """
-    norm = materialize(normalized_captures(captures, mappings))
-    valid = capture_versions(norm.filter(F.col("pre_reason").isNull()))
+    # The parsed payload is needed for the version only; what is stored has its text once, beside the body.
+    norm = with_native_version(normalized_captures(captures, mappings), canonical_json(F.col("_payload")))
+    norm = with_finished_version(materialize(norm.drop("_v", "_payload")))
+    valid = norm.filter(F.col("pre_reason").isNull())
     owners = url_owners(valid, catalog if held is None else held)
     valid = with_url_conflicts(valid, owners)
     conflict = F.col("owner_sku") != F.col("sku")

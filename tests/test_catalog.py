@@ -3,8 +3,8 @@ import json
 
 from pyspark.sql import functions as F
 
+from skuforge.functions.text import plain_decimal
 from skuforge.plans.ingest import plan_ingest
-from skuforge.plans.reports import _plain
 from skuforge.sources.tables import API_RESPONSES, PRODUCT_CATALOG
 
 FLAT = "https://shop.lumenbox.example/api/items/{}.json"
@@ -68,5 +68,5 @@ def test_replaying_the_result_changes_nothing(spark, data_root):
 def test_prices_as_plain_decimals(spark):
     prices = [1e30, 1e-13, 12.5, 100.0, 0.0, None, -3.25]
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(prices)], "i int, price double")
-    got = {r.i: r.text for r in rows.select("i", _plain(F.col("price")).alias("text")).collect()}
+    got = {r.i: r.text for r in rows.select("i", plain_decimal(F.col("price")).alias("text")).collect()}
     assert [got[i] for i in range(7)] == ["1" + "0" * 30, "0.0000000000001", "12.5", "100", "0", None, "-3.25"]
