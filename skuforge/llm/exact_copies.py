@@ -57,8 +57,9 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents that stay, one row each, with the columns they came with."""
     dropped = exact_copies(docs).where("not kept").select("doc_id", "text_sha256")
-    once = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).dropDuplicates(["doc_id", "text_sha256"])
-    return once.join(dropped, ["doc_id", "text_sha256"], "left_anti").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
+    once = rows.dropDuplicates(["doc_id", "text_sha256"])
+    return once.join(dropped, ["doc_id", "text_sha256"], "left_anti").select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

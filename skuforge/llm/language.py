@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuforge.llm.storage import held_out, read, slices, texts_of
+from skuforge.llm.storage import held_out, read, sampled, slices, texts_of
 
 BUCKETS = 1 << 16
 LONGEST = 3
@@ -41,14 +41,12 @@ def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def fit(labelled: DataFrame, max_texts: int = 20_000, smoothing: float = 0.5) -> tuple[list[str], np.ndarray]:
-    """Languages and their log-probability matrix (bucket, language) from rows (text, lang).
+    """Languages and their log-probability matrix (bucket, language) from rows (doc_id, text, lang).
 
-    Learns from at most about ``max_texts`` rows, drawn by the hash of their text;
-    every language has the same prior. Null languages and texts are left out.
+    Learns from at most about ``max_texts`` rows; every language has the same prior.
+    Null languages and texts are left out.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    share = max_texts / max(labelled.count(), 1)
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(min(share, 1) * (1 << 20)))
+    drawn = sampled(labelled.where("lang is not null and text is not null"), max_texts).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -70,12 +68,14 @@ def fit(labelled: DataFrame, max_texts: int = 20_000, smoothing: float = 0.5) ->
     return langs, np.log(counts / counts.sum(1, keepdims=True)).T.astype(np.float32)
 
 
-def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
+def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], only_familiar: bool = False) -> DataFrame:
     """The input's columns but ``text``, then lang_pred and score, from each whole text.
 
     score is the posterior probability of the language, in which a text counts as one
     of at most 50 characters, so that long texts are not all certain. A text that is null
     or has no letter is ``und`` with score 0, as is any text if the model knows no language.
+    Equally likely languages go by name. With ``only_familiar``, a text is also ``und`` if its best
+    language explains its n-grams worse than chance does.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c not in ("text", "lang_pred", "score")]
@@ -87,6 +87,8 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
             for a, b in slices(texts) if langs else ():
                 rows, begins, known = ngram_buckets(texts[a:b])
                 sums = reduce(np.add, (np.add.reduceat(matrix[row], begins[:-1], axis=0, dtype=np.float64) for row in rows))
+                if only_familiar:
+                    known &= sums.max(1) > -np.log(BUCKETS) * len(rows) * np.diff(begins)
                 sums *= np.minimum(1, 50 / np.diff(begins))[:, None]
                 odds = np.exp(sums - sums.max(1, keepdims=True))
                 names += [langs[i] if k else UNKNOWN for i, k in zip(sums.argmax(1).tolist(), known.tolist())]
@@ -106,7 +108,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in one of the languages that ``lang`` names; texts without a letter go."""
+    """The documents whose text is in one of the languages that ``lang`` names, with all their columns.
+
+    Texts without a letter go. If no language is known, every other text stays.
+    """
     model = fit(docs.where(~held_out()))
-    rows = docs.withColumn("read_text", F.col("text")).withColumnRenamed("text", "kept_text").withColumnRenamed("read_text", "text")
-    return identify(rows, model).where(F.col("lang_pred") != UNKNOWN).withColumnRenamed("kept_text", "text").select(docs.columns)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return identify(rows, model, only_familiar=True).where(F.col("lang_pred") != UNKNOWN).select("row.*")

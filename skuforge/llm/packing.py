@@ -97,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
         for batch in batches:
             coder = coder or WordTokens(shared.value)
             texts = texts_of(batch)
-            for a, b in slices(texts, 24_000_000):
+            for a, b in slices(texts, 6_000_000):
                 ids, bounds = coder.encode(texts[a:b])
                 ids = ids.astype("<u4")
                 totals = np.diff(bounds)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skuforge.llm.linking import link_buckets
-from skuforge.llm.storage import read, saved, slices, texts_of
+from skuforge.llm.storage import discard, read, saved, slices, texts_of
 from skuforge.llm.words import WordHasher, mix, shingles
 
 SHINGLE = 5
@@ -126,7 +126,7 @@ def surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "after", "at", "words", "edges", "nexts"])
 
     places = places.groupBy("doc_id").agg(F.collect_list(F.struct("after", "at")).alias("places"))
-    return docs.dropDuplicates(["doc_id"]).join(places, "doc_id").mapInArrow(run, END_SCHEMA)
+    return docs.join(places, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(run, END_SCHEMA)
 
 
 def joined(stretches: DataFrame, reach: str) -> DataFrame:
@@ -174,16 +174,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts are empty; rows without doc_id are left out; rows repeated with a doc_id are one document.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    units = saved(paragraph_rows(docs), "paragraphs")
-    crowded = units.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("key")
-    units = saved(units.join(crowded, "key", "left_semi"), "shared-paragraphs")
+    chosen = saved(paragraph_rows(docs), "paragraphs")
+    crowded = chosen.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("key")
+    units = saved(chosen.join(crowded, "key", "left_semi"), "shared-paragraphs")
+    discard(chosen)
     contents = saved(units.groupBy("key", "content").agg(F.min(F.struct("doc_id", "start", "end")).alias("first")), "contents")
     several = contents.groupBy("key").count().where("count > 1").select("key")
     variants = saved(contents.join(several, "key", "left_semi"), "variants")
     keepers = contents.select("content", F.col("first").alias("keep"))
     if not variants.isEmpty():
         places = variants.groupBy("first.doc_id").agg(F.collect_set(F.struct("content", "first.start", "first.end")).alias("places"))
-        texts = docs.dropDuplicates(["doc_id"]).join(places, "doc_id").select("text", F.explode("places").alias("p"))
+        texts = docs.join(places, "doc_id").dropDuplicates(["doc_id"]).select("text", F.explode("places").alias("p"))
         texts = saved(texts.select(F.col("p.content").alias("node"), F.expr("substring(text, p.start + 1, p.end - p.start)").alias("words")), "paragraph-texts")
 
         def verify(pairs: DataFrame) -> DataFrame:
@@ -194,7 +195,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         named = keepers.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
         least = named.groupBy("component").agg(F.min("keep").alias("keep"))
         keepers = named.select("content", "component").join(least, "component").select("content", "keep")
-    return whole_passages(docs, units.join(keepers, "content").where("doc_id <> keep.doc_id").select("doc_id", "start", "end", "keep").distinct())
+    passages = whole_passages(docs, units.join(keepers, "content").where("doc_id <> keep.doc_id").select("doc_id", "start", "end", "keep").distinct())
+    for table in (units, contents, variants):
+        discard(table)
+    return passages
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 from skuforge.session import prepare, scratch_path
 
 
+# Where each table of this process lies that ``saved`` wrote.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``."""
     return prepare(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -23,7 +28,25 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``saved`` wrote, once nothing reads it any more."""
+    spark, path = table.sparkSession, _folders.pop(table)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def sampled(rows: DataFrame, most: int) -> DataFrame:
+    """At most about ``most`` rows, drawn by doc_id (if there is one) and text.
+
+    So equal or missing texts of different documents are drawn like any others.
+    """
+    share = min(most / max(rows.count(), 1), 1)
+    return rows.where(F.pmod(F.xxhash64(*[c for c in ("doc_id", "text") if c in rows.columns]), F.lit(1 << 20)) < int(share * (1 << 20)))
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:

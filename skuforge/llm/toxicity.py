@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuforge.llm.storage import held_out, read, slices, texts_of
+from skuforge.llm.storage import held_out, read, sampled, slices, texts_of
 from skuforge.llm.words import WordHasher, owner
 
 BUCKETS = 1 << 18
@@ -74,14 +74,12 @@ class FactorizationMachine:
 
 
 def fit(labelled: DataFrame, max_texts: int = 20_000, max_terms: int = 2000, factors: int = 4) -> FactorizationMachine:
-    """Learn from rows (text, toxic), at most about ``max_texts`` of them, drawn by the hash of their text.
+    """Learn from rows (doc_id, text, toxic), at most about ``max_texts`` of them.
 
     The model knows the ``max_terms`` terms whose frequency differs most surely
     between toxic and other texts. Null labels are left out; null texts are empty.
     """
-    labelled = labelled.where("toxic is not null").selectExpr("text", "cast(toxic as int) toxic")
-    share = min(max_texts / max(labelled.count(), 1), 1)
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    drawn = sampled(labelled.where("toxic is not null"), max_texts).selectExpr("text", "cast(toxic as int) toxic")
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()

@@ -29,3 +29,8 @@ def test_repeated_rows_are_one_document(spark):
 
 def test_no_rows(spark):
     assert exact_copies(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_own_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "a", "mine"), (2, "a", "yours")], "doc_id bigint, text string, text_sha256 string")
+    assert [tuple(r) for r in without_exact_copies(docs).collect()] == [(2, "a", "yours")]
