@@ -19,6 +19,7 @@ from skuforge.llm.merges import Merges, distinct, gather, split_at_spaces, start
 from skuforge.llm.storage import read, saved, slices, texts_of
 
 CAPACITY = 2048
+AT_ONCE = 24_000_000
 END = 0  # the id written behind every document
 # How the vocabulary cuts text that is in lower case: contractions, words, single digits, other signs.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -83,11 +84,12 @@ class WordTokens:
         return ids, starts[firsts + np.arange(len(firsts))]
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, at_once: int = AT_ONCE) -> DataFrame:
     """Documents as pieces of at most ``capacity`` tokens: doc_id, piece, start, length, ids_crc32, block, nth.
 
     A null text is empty and gives one piece, of the closing id. ``block`` names the
-    batch that made the piece, ``nth`` counts the pieces of equal length in it.
+    batch that made the piece, ``nth`` counts the pieces of equal length in it. A task
+    encodes texts of about ``at_once`` characters together: fewer take less memory and more time.
     """
     with open(tokenizer_path, encoding="utf-8") as definition:
         shared = docs.sparkSession.sparkContext.broadcast(definition.read())
@@ -97,7 +99,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
         for batch in batches:
             coder = coder or WordTokens(shared.value)
             texts = texts_of(batch)
-            for a, b in slices(texts, 6_000_000):
+            for a, b in slices(texts, at_once):
                 ids, bounds = coder.encode(texts[a:b])
                 ids = ids.astype("<u4")
                 totals = np.diff(bounds)
@@ -215,10 +217,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return numbered.mapInArrow(place, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, at_once: int = AT_ONCE) -> DataFrame:
     """All documents as packed pieces; ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack(token_pieces(docs, os.path.join(folder, "word_bpe_49k.json")))
+    return pack(token_pieces(docs, os.path.join(folder, "word_bpe_49k.json"), at_once=at_once))
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
