@@ -39,8 +39,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token pieces of all documents with their places in sequences of 2,048 tokens."""
-    return pack_documents(docs)
+    """Token pieces of all documents with their places in sequences of 2,048 tokens.
+
+    Executors still hold memory of the stages before, so texts are encoded in small portions.
+    """
+    return pack_documents(docs, at_once=3_000_000)
 
 
 STAGES = [
