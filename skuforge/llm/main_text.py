@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -20,8 +20,8 @@ SURGE = 60  # characters outside of links
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
     r"""|<(?P<raw>script|style|noscript|template|iframe|svg|textarea|select|title)\b(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+>.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<values>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>"""
-    r"""|<[!?/][^>]*>""",
+    r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<values>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)"""  # a tag without an end takes the rest
+    r"""|<[!?/][^>]*+(?:>|\Z)""",
     re.I | re.S,
 )
 # Elements that begin a line of their own.
@@ -36,11 +36,20 @@ CONTAINERS = frozenset("section div td".split())
 # Elements that never hold the article, and words that name such parts in class, id and role. Words like
 # comments-open or has-sidebar tell about the page, not about the part.
 ASIDE = frozenset("nav footer aside menu dialog header".split())
-NAMED_ASIDE = re.compile(
-    r"""(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|[^\s"']*)(?<![a-z0-9])(?<!has[-_])(?<!with[-_])(?<!no[-_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|"""
-    r"""masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z0-9]|[-_](?:open|closed|enabled|disabled)(?![a-z0-9]))""",
-    re.I,
-)
+NOTICES = r"ads?|advert\w*|comments?|consent|cookies?|disclaimer|newsletter|notice|popup|promo\w*|replies|respond|sponsor\w*|subscribe"
+LAYOUT = r"banner|breadcrumbs?|footer|masthead|menu|modal|nav|navbar|navigation|related|share|sharing|sidebar|social|widget"
+
+
+def labelled(words: str) -> re.Pattern[str]:
+    """Finds one of the words in the class, id or role among a tag's attributes."""
+    return re.compile(
+        r"""(?<![^\s"'/])(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|[^\s"']*)(?<![a-z0-9])(?<!has[-_])(?<!with[-_])(?<!no[-_])"""
+        rf"""(?:{words})(?![a-z0-9]|[-_](?:open|closed|enabled|disabled)(?![a-z0-9]))""",
+        re.I,
+    )
+
+
+NAMED_NOTICE, NAMED_ASIDE = labelled(NOTICES), labelled(LAYOUT)
 
 
 class Page:
@@ -54,6 +63,7 @@ class Page:
         self.main = [0]  # the main element around a block
         self.article = [0]  # the outermost article around a block or, without one, the main element
         self.aside = [0]  # the innermost block around a block, or itself, that looks like a menu, form, advert or the like
+        self.notices: set[int] = set()  # blocks labelled as notices, adverts or reader comments
         self._read(page)
 
     def _open(self, name: str, values: str) -> None:
@@ -63,26 +73,26 @@ class Page:
         self.names.append(name)
         self.parents.append(parent)
         self.article.append(block if name == "article" and self.names[around] != "article" or name == "main" and not around else around)
-        is_aside = name not in ("article", "main", "body", "html") and (name == "form" or name in ASIDE and (name != "header" or not around) or bool(values and NAMED_ASIDE.search(values)))
+        is_aside = False
+        if name not in ("article", "main", "body", "html"):
+            if values and NAMED_NOTICE.search(values):
+                self.notices.add(block)
+            is_aside = block in self.notices or name == "form" or name in ASIDE and (name != "header" or not around) or bool(values and NAMED_ASIDE.search(values))
         self.aside.append(block if is_aside else self.aside[parent])
+        self._places[name].append(len(self._stack))
         self._stack.append(block)
-        self._open_names[name] += 1
 
     def _close_to(self, names: frozenset[str], within: frozenset[str] = frozenset()) -> None:
         """End the innermost open block of these names, and all in it, if no block of ``within`` stands between."""
-        if any(self._open_names[n] for n in names):
-            for i in range(len(self._stack) - 1, 0, -1):
-                name = self.names[self._stack[i]]
-                if name in names:
-                    for block in self._stack[i:]:
-                        self._open_names[self.names[block]] -= 1
-                    del self._stack[i:]
-                    return
-                if name in within:
-                    return
+        innermost = lambda of: max((self._places[n][-1] for n in of if self._places[n]), default=0)
+        place = innermost(names)
+        if place > innermost(within):
+            for block in self._stack[place:]:
+                self._places[self.names[block]].pop()
+            del self._stack[place:]
 
     def _read(self, page: str) -> None:
-        self._stack, self._open_names = [0], Counter()
+        self._stack, self._places = [0], defaultdict(list)  # open blocks, and where those of each name stand among them
         parts: list[str] = []
         linked = buttons = at = 0
         in_link = False
@@ -141,6 +151,8 @@ class Page:
         a sidebar, holds a main element, or more text than all that would stay without it.
         Such a block is opened, the fullest first, and the blocks in it are judged in turn.
         Next to an article or main element that stays, no other block is taken for the article.
+        A form is no article next to running text, or to any text of an article around it. Notices,
+        adverts and comments are only opened for a main element, or for an article when no other text stays.
         """
         lines, articles, mains = [0] * len(self.names), [0] * len(self.names), [0] * len(self.names)
         for block, weight in zip(self.blocks, self.weights):
@@ -153,19 +165,33 @@ class Page:
         held, articles, mains = self.sums(lines), self.sums(articles), self.sums(mains)
         left_out = {b for blocks in inner.values() for b in blocks}
         stays = marked = 0
-        waiting = [(False, -held[0], 0)]
+        rest = held.copy()  # of an article, the text that stays
+
+        def holds_article(block: int) -> bool:
+            around = self.article[block]
+            if mains[block]:
+                return True
+            if block in self.notices:
+                return articles[block] > 0 and not marked and not stays
+            if self.names[block] == "form" and (rest[around] if around else stays >= SURGE):
+                return False
+            return held[block] > stays and (not marked or around > 0)
+
+        waiting = [(False, False, -held[0], 0)]
         while waiting:
-            _, _, opened = heappop(waiting)
-            if opened and not mains[opened] and (held[opened] <= stays or marked and not self.article[opened]):
+            opened = heappop(waiting)[-1]
+            if opened and not holds_article(opened):
                 continue
             left_out.discard(opened)
             stays += held[opened]
             marked += articles[opened]
+            rest[self.article[opened]] += held[opened] * (opened > 0)
             for block in inner.get(opened, ()):
                 stays -= held[block]
                 marked -= articles[block]
+                rest[self.article[block]] -= held[block]
                 if self.names[block] not in ASIDE:
-                    heappush(waiting, (not mains[block], -held[block], block))
+                    heappush(waiting, (not mains[block], block in self.notices, -held[block], block))
         return left_out
 
     def without_asides(self) -> list[int]:

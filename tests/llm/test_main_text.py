@@ -1,5 +1,7 @@
 """Main text of small pages written for the test."""
 
+from time import process_time
+
 from skuforge.llm.main_text import extract_main_text, main_text
 
 SENTENCE = "This line of the article is long enough to count as running text."
@@ -45,6 +47,26 @@ def test_blocks_around_the_article_are_opened():
     assert main_text(page(f"<div class='banner'><p>{SENTENCE * 9}</p></div><div class='layout sidebar'><main><p>Short news.</p></main></div>")) == "Short news."
 
 
+def test_notices_forms_and_comments_go_however_long():
+    # Made-up notices and comments, longer than the article.
+    extra = f"<p>{SENTENCE * 9}</p>"
+    article = f"<h1>Hi</h1><p>{SENTENCE}</p>"
+    for part in ("div class='comments'", "section id='respond'", "div class='cookie-notice'", "form action='/'", "div class='newsletter'", "div class='ad'"):
+        block = f"<{part}>{extra}</{part.split()[0]}>"
+        for html in (f"<article>{article}{block}</article>", f"<main>{block}{article}</main>", f"<div>{article}</div>{block}", f"{block}<div>{article}</div>"):
+            assert main_text(page(html)).split("\n") == ["Hi", SENTENCE], html
+        replies = f"<{part}><article>{extra}</article></{part.split()[0]}>"
+        assert main_text(page(f"<article>{article}{replies}</article>")).split("\n") == ["Hi", SENTENCE]
+
+
+def test_long_pages_of_broken_markup_take_no_more_time_for_their_length():
+    deep = "<li><ul>" + "<div>" * 60_000 + "<li></li>" * 60_000
+    for html in ("<p class='" * 100_000, '<p class="' * 100_001, "<!x" * 300_000, "<p " * 300_000, "<script " * 100_000, "<p class=" + "class=" * 150_000 + ">", "<div>" * 200_000, deep):
+        begin = process_time()
+        main_text(html)
+        assert process_time() - begin < 5, html[:20]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (2, "u", "", "x"), (3, None, "<p>", "x"), (4, "u", "no markup at all", "x"), (5, "u", page("<p>" + "word " * 50_000), "x"), (5, "u", page("<nav>only</nav>"), "x")]
     got = sorted((r.page_id, r.text.split(), r.n_chars) for r in extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")).collect())
