@@ -56,26 +56,32 @@ def classify_blocks(captures: DataFrame) -> DataFrame:
     return captures.withColumn("block_type", block_type(F.col("status_code"), F.col("body")))
 
 
-def decode(captures: DataFrame) -> DataFrame:
-    """Add ``block_type``, the parsed ``_v`` (VARIANT) and the failure ``reason`` of each capture.
+def parse_bodies(rows: DataFrame, failed: Column | None = None) -> DataFrame:
+    """Add the parsed ``_v`` (VARIANT) of each ``body`` and the failure ``reason``.
 
-    Reasons, first match wins: the capture's own ``error``; a block type other
-    than NOT_BLOCKED; ``http_error`` for a status outside 200..299;
-    ``invalid_json`` when the body is not exactly one JSON value;
-    ``empty_payload`` for false, null, 0, '', [] or {}.  ``_v`` is kept only
+    Reasons, first match wins: ``failed``; ``invalid_json`` when the body is not exactly
+    one JSON value; ``empty_payload`` for false, null, 0, '', [] or {}.  ``_v`` is kept only
     when the reason is null.
     """
-    df = classify_blocks(captures).withColumn("_v", parse_exact(F.coalesce(F.col("body"), F.lit(""))))
+    df = rows.withColumn("_v", parse_exact(F.coalesce(F.col("body"), F.lit(""))))
     df = df.withColumn("_vkind", kind("_v"))
-    reason = (
+    reason = F.when(F.col("_v").isNull(), F.lit("invalid_json")).when(~truthy("_v", "_vkind"), F.lit("empty_payload"))
+    df = df.withColumn("reason", reason if failed is None else F.coalesce(failed, reason))
+    return df.withColumn("_v", F.when(F.col("reason").isNull(), F.col("_v"))).drop("_vkind")
+
+
+def decode(captures: DataFrame) -> DataFrame:
+    """Add ``block_type``, the parsed ``_v`` and the failure ``reason`` of each capture.
+
+    Ahead of the reasons of the body come the capture's own ``error``, a block type other
+    than NOT_BLOCKED, and ``http_error`` for a status outside 200..299.
+    """
+    failed = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(F.col("block_type") != NOT_BLOCKED, F.col("block_type"))
         .when(~F.coalesce(F.col("status_code").between(200, 299), F.lit(False)), F.lit("http_error"))
-        .when(F.col("_v").isNull(), F.lit("invalid_json"))
-        .when(~truthy("_v", "_vkind"), F.lit("empty_payload"))
     )
-    df = df.withColumn("reason", reason)
-    return df.withColumn("_v", F.when(F.col("reason").isNull(), F.col("_v"))).drop("_vkind")
+    return parse_bodies(classify_blocks(captures), failed)
 
 
 def decoded_payloads(captures: DataFrame) -> DataFrame:
