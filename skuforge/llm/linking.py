@@ -12,17 +12,18 @@ from skuforge.llm.storage import saved
 
 SMALL = 4
 GROWTH = 16
-BLOCK_ITEMS, BLOCK_BYTES = 128, 16 << 20
+BLOCK_ITEMS, BLOCK_BYTES = 1024, 16 << 20
 _SPAN = 1 << 30
 
 
 def tiles(members: DataFrame) -> DataFrame:
     """Cut buckets into pairs of blocks, so that items of different components meet in a bounded group.
 
-    ``members`` has rows (bucket, node, component, bytes). Blocks hold about 128 items and
-    16 MB. The items of a bucket's largest component need not meet each other: their
-    blocks are only paired with those of the other items. Adds the pair of blocks, ``tile``,
-    and whether the item is of its second block, ``second`` (null: the tile is one block with itself).
+    ``members`` has rows (bucket, node, component, bytes). Blocks hold about 1,024 items and
+    16 MB; a bucket that fits in one is a single tile, with one row for each item. The items of a
+    larger bucket's largest component need not meet each other: their blocks are only paired
+    with those of the other items. Adds the pair of blocks, ``tile``, and whether the item is of
+    its second block, ``second`` (null: the tile is one block with itself).
     """
     by_component = members.groupBy("bucket", "component").agg(F.count("*").alias("items"), F.sum("bytes").alias("bytes"))
     blocks = lambda items, size: F.ceil(F.greatest(items / BLOCK_ITEMS, size / BLOCK_BYTES)).cast("int")
@@ -30,15 +31,16 @@ def tiles(members: DataFrame) -> DataFrame:
         F.max_by("component", F.struct("items", "component")).alias("main"), F.sum("items").alias("items"), F.sum("bytes").alias("all_bytes"),
         F.max(F.struct("items", "component", "bytes")).alias("most"),
     )
-    main = main.select("bucket", "main", blocks(F.col("most.items"), F.col("most.bytes")).alias("mains"), F.greatest(blocks(F.col("items") - F.col("most.items"), F.col("all_bytes") - F.col("most.bytes")), F.lit(1)).alias("others"))
-    rows = members.join(main, "bucket").withColumn("is_main", F.col("component") == F.col("main"))
+    main = main.select("bucket", "main", blocks(F.col("most.items"), F.col("most.bytes")).alias("mains"), F.greatest(blocks(F.col("items") - F.col("most.items"), F.col("all_bytes") - F.col("most.bytes")), F.lit(1)).alias("others"), (blocks(F.col("items"), F.col("all_bytes")) <= 1).alias("fits"))
+    rows = members.join(main, "bucket").withColumn("is_main", (F.col("component") == F.col("main")) & ~F.col("fits"))
+    rows = rows.withColumn("mains", F.when(F.col("fits"), 0).otherwise(F.col("mains")))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("node", F.lit(5)), F.when(F.col("is_main"), F.col("mains")).otherwise(F.col("others"))).cast("int"))
     met = F.expr(
         """if(is_main,
             transform(sequence(0, others - 1), o -> struct(struct(o as a, others + block as b) as tile, true as second)),
             concat(
                 transform(sequence(0, others - 1), o -> struct(struct(least(o, block) as a, greatest(o, block) as b) as tile, if(o = block, null, o < block) as second)),
-                transform(sequence(0, mains - 1), m -> struct(struct(block as a, others + m as b) as tile, false as second))))"""
+                transform(slice(sequence(0, mains), 1, mains), m -> struct(struct(block as a, others + m as b) as tile, false as second))))"""
     )
     return rows.select("bucket", "node", "component", F.explode(met).alias("met")).select("bucket", "met.tile", "met.second", "node", "component")
 

@@ -124,6 +124,7 @@ def link_tile(rows: pa.Table) -> pa.Table:
 
     Each text of the one block is compared with the whole other block at once, by way
     of the places where its shingles stand among the sorted shingles of that block.
+    Within a single block, the texts of its largest component are not compared with each other.
     """
     found = [np.frombuffer(v.as_buffer(), np.uint32) for v in rows.column("shingles").combine_chunks()]
     weights = [np.frombuffer(v.as_buffer(), np.float32) for v in rows.column("weights").combine_chunks()]
@@ -135,6 +136,9 @@ def link_tile(rows: pa.Table) -> pa.Table:
     if left and right:
         sums = np.array([w.sum(dtype=np.float64) for w in weights])
         joined = np.unique(component, return_inverse=True)[1]
+        if second[right[0]] is None:
+            most = np.bincount(joined).argmax()
+            right = [i for i in right if joined[i] != most]
         owners = np.repeat(np.arange(len(left)), [len(found[i]) for i in left])
         there, their = np.concatenate([found[i] for i in left]), np.concatenate([weights[i] for i in left])
         order = np.argsort(there, kind="stable")
@@ -187,8 +191,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     # Texts that only share a common passage often meet in one band, but seldom in two.
     # At a similarity of 0.8, all but one of about 1,500 pairs of texts meet in two or more.
     met = members.join(crowded, "bucket", "left_semi").groupBy("node").agg(F.array_sort(F.collect_set("bucket")).alias("met"))
-    twice = F.expr("explode(flatten(transform(met, (a, i) -> transform(slice(met, i + 2, size(met)), b -> xxhash64(a, b)))))")
-    members = saved(met.select("node", twice.alias("bucket")), "members")
+    twice = F.expr("inline(flatten(transform(met, (a, i) -> transform(slice(met, i + 2, size(met)), b -> struct(xxhash64(a, b) as bucket, a as band)))))")
+    members = saved(met.select("node", twice), "members")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, (idf, _) = WordHasher(), shared.value
@@ -214,6 +218,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
         return sides.select("u", "v", "a", "aw", "b", "bw").mapInArrow(compare, "u bigint, v bigint")
 
     def link_rest(rest: DataFrame) -> DataFrame:
+        # Texts that meet twice meet in the first of the two bands too, and a text has far fewer bands than pairs of them.
+        rest = rest.join(members, ["bucket", "node"]).select(F.col("band").alias("bucket"), "node", "component").distinct()
         sized = rest.join(features.select("node", (F.length("shingles") + F.length("weights")).alias("bytes")), "node")
         return tiles(sized).join(features, "node").groupBy("bucket", "tile").applyInArrow(link_tile, "u bigint, v bigint")
 

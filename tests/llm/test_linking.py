@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from skuforge.llm import linking
 from skuforge.llm.linking import BLOCK_ITEMS, tiles
 from skuforge.llm.near_copies import SIMILAR, link_tile, similarity
 
@@ -28,6 +29,18 @@ def test_tiles_bring_all_components_together(spark):
             assert (b, min(u, v), max(u, v)) in met
 
 
+def test_tiles_of_several_blocks_bring_all_components_together(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_ITEMS", 128)
+    monkeypatch.setitem(globals(), "BLOCK_ITEMS", 128)
+    test_tiles_bring_all_components_together(spark)
+
+
+def test_a_crowded_bucket_takes_one_row_for_each_item(spark):
+    items = [(size, n, 0 if n % 3 else n, 1000) for size in (100, 1000) for n in range(size)]
+    rows = tiles(spark.createDataFrame(items, "bucket long, node long, component long, bytes long")).groupBy("bucket").count()
+    assert {tuple(r) for r in rows.collect()} == {(100, 100), (1000, 1000)}
+
+
 def test_tile_links_join_all_similar_texts():
     draw = np.random.default_rng(6)
     base = draw.choice(1 << 20, 120, replace=False).astype(np.uint32)
