@@ -101,10 +101,15 @@ def with_canonical(df: DataFrame, name: str, text: Column) -> DataFrame:
     return df.withColumn(name, F.coalesce(_settle(F.when(_is_open(native), native)), native))
 
 
-def with_native_version(df: DataFrame, text: Column) -> DataFrame:
-    """Add ``_hash`` where native functions can give it, and ``_open``, the text to finish, elsewhere."""
+def with_native_version(df: DataFrame, text: Column, documents: bool = False) -> DataFrame:
+    """Add ``_hash`` where native functions can give it, and ``_open``, the text to finish, elsewhere.
+
+    ``documents`` adds ``_document`` in the same way: a digest of the canonical text alone.
+    """
     df = df.withColumn("_open", text)
     df = df.withColumn("_hash", F.when(~_is_open(F.col("_open")), row_version_hash("_open")))
+    if documents:
+        df = df.withColumn("_document", F.when(F.col("_hash").isNotNull(), F.sha2("_open", 256)))
     return df.withColumn("_open", F.when(F.col("_hash").isNull(), F.col("_open")))
 
 
@@ -114,6 +119,8 @@ def with_finished_version(df: DataFrame) -> DataFrame:
     if left.isEmpty():
         return df.drop("_open")
     finished = left.withColumn("_open", _settle("_open")).withColumn("_hash", row_version_hash("_open"))
+    if "_document" in df.columns:
+        finished = finished.withColumn("_document", F.sha2("_open", 256))
     return df.filter(F.col("_open").isNull()).unionByName(finished).drop("_open")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skuforge.functions.text import plain_decimal
 from skuforge.plans.ingest import plan_ingest
-from skuforge.sources.tables import API_RESPONSES, PRODUCT_CATALOG
+from skuforge.sources.tables import API_RESPONSES, PRODUCT_CATALOG, read_table
 
 FLAT = "https://shop.lumenbox.example/api/items/{}.json"
 
@@ -55,7 +55,6 @@ def test_url_owner_is_stored_row_then_lowest_seq(spark):
 
 
 def test_replaying_the_result_changes_nothing(spark, data_root):
-    from skuforge.sources.tables import read_table
 
     d = f"{data_root}/sf0.001"
     caps = read_table(spark, d, "api_responses")
@@ -70,3 +69,10 @@ def test_prices_as_plain_decimals(spark):
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(prices)], "i int, price double")
     got = {r.i: r.text for r in rows.select("i", plain_decimal(F.col("price")).alias("text")).collect()}
     assert [got[i] for i in range(7)] == ["1" + "0" * 30, "0.0000000000001", "12.5", "100", "0", None, "-3.25"]
+
+
+def test_owners_and_changes_are_found_without_the_bodies(spark, data_root):
+    d = f"{data_root}/odd"
+    plan = plan_ingest(read_table(spark, d, "api_responses"), read_table(spark, d, "product_catalog"))
+    assert not {"body", "raw_payload"} & set(plan.valid.columns)
+    assert {"body", "raw_payload"} <= set(plan.labelled.columns)
