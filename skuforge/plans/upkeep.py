@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.hashing import canonical_json, with_canonical
 from ..operators import histories, identity
 from ..operators.catalog import CATALOG_COLUMNS, catalog_versions, validation_reason
 from ..operators.normalize import BUILT_IN, normalize_routed
 from ..operators.responses import parse_bodies
 from ..session import materialize, prepare
 from ..sources.ledger import Ledger
-from ..sources.tables import API_RESPONSES, CATALOG_FIELDS, PRODUCT_CATALOG, once_per_seq, read_table
-from .ingest import normalized_captures, plan_ingest
-from .publish import CATALOG, new_ledger, publish_ingest, published_catalog
+from ..sources.tables import API_RESPONSES, CATALOG_FIELDS, PRODUCT_CATALOG, read_table
+from .ingest import normalized_captures, plan_ingest, plan_versioned, versioned_captures
+from .publish import CATALOG, new_ledger, publish_outcomes, published_catalog
 
 # Fields that a rebuild may change; the others identify the row or tell when it was captured.
 MAPPED = [c for c in CATALOG_FIELDS if c not in ("sku", "product_url", "raw_payload")]
@@ -75,32 +74,34 @@ def backfill_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_rebuilt(new_ledger(spark, "backfill"), "backfill", catalog).select("sku", "result", "changed_fields", *MAPPED)
 
 
-def decoys(captures: DataFrame, mappings=BUILT_IN) -> DataFrame:
+def decoys(versioned: DataFrame) -> DataFrame:
     """The ``seq`` of captures whose document a retailer also served for another SKU, as it does with error pages."""
-    normalized = materialize(normalized_captures(captures, mappings).select("seq", "sku", "pre_reason", canonical_json(F.col("_payload")).alias("text")))
-    valid = with_canonical(normalized.filter("pre_reason is null"), "text", F.col("text"))
-    documents = materialize(valid.select("seq", "sku", F.sha2("text", 256).alias("document")))
-    several = documents.groupBy("document").agg(F.min("sku").alias("a"), F.max("sku").alias("b")).filter("a <> b").select("document")
-    return documents.join(several, "document", "left_semi").select("seq")
+    documents = versioned.filter("pre_reason is null").select("seq", "sku", "_document")
+    several = documents.groupBy("_document").agg(F.min("sku").alias("a"), F.max("sku").alias("b")).filter("a <> b").select("_document")
+    return documents.join(several, "_document", "left_semi").select("seq")
 
 
 def repair_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog as if no error document had been ingested, and whether that gave a row back its content.
 
     The captures left out are published as a quarantine table beside the new snapshot,
-    below ``spark.checkpoint.dir``.
+    below ``spark.checkpoint.dir``. Every capture is mapped once, for both catalogs.
     """
     captures, catalog = _inputs(spark, data_dir)
-    captures = once_per_seq(captures)
+    captures = versioned_captures(captures, documents=True)
     ledger = new_ledger(spark, "repair")
-    ledger.publish("repair", {QUARANTINE: captures.join(decoys(captures), "seq", "left_semi").select(API_RESPONSES.fieldNames())})
+    rows = captures.withColumn("error", F.col("capture_error")).select(API_RESPONSES.fieldNames())
+    ledger.publish("repair", {QUARANTINE: rows.join(decoys(captures), "seq", "left_semi")})
     left_out = ledger.table(QUARANTINE, T.StructType([API_RESPONSES["seq"]]))
-    publish_ingest(ledger, "repair", captures.join(left_out, "seq", "left_anti"), catalog)
-    versions = lambda rows, name: catalog_versions(rows).select("sku", F.col("_hash").alias(name))
-    repaired = published_catalog(ledger, catalog)
-    before = versions(plan_ingest(captures, catalog).catalog, "_before")
-    both = versions(repaired, "_after").join(before, "sku", "left")
-    return repaired.join(both.select("sku", (~F.col("_after").eqNullSafe(F.col("_before"))).alias("repaired")), "sku")
+    cleaned = plan_versioned(captures.join(left_out, "seq", "left_anti"), catalog)
+    publish_outcomes(ledger, "repair", cleaned.outcomes, catalog)
+    # A SKU's content is that of its last successful capture, else that of its stored row.
+    last = lambda plan, name: plan.valid.filter("owner_sku = sku").groupBy("sku").agg(F.max_by("_hash", "seq").alias(name))
+    contents = last(plan_versioned(captures, catalog), "_before").join(last(cleaned, "_after"), "sku", "full_outer")
+    contents = contents.join(catalog_versions(catalog).select("sku", F.col("_hash").alias("_stored")), "sku", "left")
+    same = F.coalesce("_before", "_stored").eqNullSafe(F.coalesce("_after", "_stored"))
+    repaired = published_catalog(ledger, catalog).join(contents.select("sku", same.alias("_same")), "sku", "left")
+    return repaired.select(*CATALOG_COLUMNS, (~F.coalesce("_same", F.lit(True))).alias("repaired"))
 
 
 def _versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ import random
 
 from skuforge.operators.histories import LASTING, lost_fields, price_index
 from skuforge.operators.identity import link_skus
-from skuforge.plans import upkeep
+from skuforge.plans import ingest, upkeep
 from skuforge.plans.publish import new_ledger, published_catalog
 from skuforge.sources.tables import API_RESPONSES, CATALOG_FIELDS, PRODUCT_CATALOG, read_table
 
@@ -96,6 +96,14 @@ def test_rebuilding_twice_changes_nothing_more(spark, data_root):
         assert r.changed_fields == differing and (r.result == "changed") == bool(differing)
 
 
+def test_repair_maps_every_capture_once(spark, data_root, monkeypatch):
+    calls, mapped = [], ingest.normalized_captures
+    for module in (ingest, upkeep):
+        monkeypatch.setattr(module, "normalized_captures", lambda *given: calls.append(1) or mapped(*given))
+    rows = upkeep.repair_catalog(spark, f"{data_root}/odd").collect()
+    assert len(calls) == 1 and len({r.sku for r in rows}) == len(rows) > 0
+
+
 def test_error_documents_do_not_overwrite_products(spark, scratch):
     # The request URL names the product where a payload does not, so one error document stands for many products.
     def capture(seq, item, body):
