@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +24,15 @@ MOVES = {
 }
 
 URL_CHANGES = "namespace string, url string, was string, now string, batch_id bigint, seq bigint"
+_URL_COLUMNS = [c.split()[0] for c in URL_CHANGES.split(", ")]
 URL_STATE = "state string, batch_id bigint, seq bigint"
 
 
 def _follow_url(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     was, *last = state.get if state.exists else (None, -1, -1)
     now, last, first = was, tuple(last), None
-    for batch_id, seq, event in sorted(row for part in parts for row in part[["batch_id", "seq", "event"]].itertuples(index=False, name=None)):
+    # Most URLs have a few events only, so plain lists cost much less than selecting from small DataFrames.
+    for batch_id, seq, event in sorted(row for part in parts for row in zip(*[part[c].tolist() for c in ("batch_id", "seq", "event")])):
         if (batch_id, seq) <= last:
             continue
         last = (batch_id, seq)
@@ -39,7 +42,7 @@ def _follow_url(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) ->
         now = moved or now
     state.update((now, *last))
     if now != was:
-        yield pd.DataFrame([(*key, was, now, *(first or (None, None)))], columns=["namespace", "url", "was", "now", "batch_id", "seq"]).astype({"batch_id": "Int64", "seq": "Int64"})
+        yield pd.DataFrame(np.array([[*key, was, now, *(first or (None, None))]], object), columns=_URL_COLUMNS)
 
 
 def url_changes(events: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@ import json
 import os
 from datetime import datetime, timedelta
 
+import pandas as pd
+
 from skuforge.operators import frontier as Fr
 from skuforge.operators import proxies as P
 from skuforge.operators.runs import run_stats
@@ -11,6 +13,7 @@ from skuforge.sources.ledger import Ledger
 from skuforge.sources.tables import SCHEMAS, once_per_seq, read_table
 from skuforge.streaming import jobs
 from skuforge.streaming.jobs import ingest_stream, run_stats_stream
+from skuforge.streaming.keyed import _follow_url
 
 
 def _split(spark, src, dst, name, parts):
@@ -115,3 +118,17 @@ def test_stream_reads_tables_of_several_parts(spark, data_root, scratch):
     got = run_stats_stream(spark, scratch, f"{scratch}/out", f"{scratch}/progress")
     want = run_stats(attempts.dropDuplicates(["seq"]))
     assert sorted(map(tuple, got.select(want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_url_is_followed_by_whole_columns():
+    """Selecting rows or several columns of a DataFrame for each URL would cost more than all else."""
+    class State:
+        exists, kept = False, None
+
+        def update(self, values):
+            self.kept = values
+
+    part = {"batch_id": pd.Series([2, 1, 1]), "seq": pd.Series([3, 2, 1]), "event": pd.Series(["done", "leased", "enqueued"])}
+    state = State()
+    (changes,) = _follow_url(("n", "u"), iter([part]), state)
+    assert changes.values.tolist() == [["n", "u", None, "done", 1, 1]] and state.kept == ("done", 2, 3)
