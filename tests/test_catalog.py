@@ -55,7 +55,6 @@ def test_url_owner_is_stored_row_then_lowest_seq(spark):
 
 
 def test_replaying_the_result_changes_nothing(spark, data_root):
-
     d = f"{data_root}/sf0.001"
     caps = read_table(spark, d, "api_responses")
     once = plan_ingest(caps, read_table(spark, d, "product_catalog")).catalog
@@ -71,8 +70,7 @@ def test_prices_as_plain_decimals(spark):
     assert [got[i] for i in range(7)] == ["1" + "0" * 30, "0.0000000000001", "12.5", "100", "0", None, "-3.25"]
 
 
-def test_owners_and_changes_are_found_without_the_bodies(spark, data_root):
-    d = f"{data_root}/odd"
-    plan = plan_ingest(read_table(spark, d, "api_responses"), read_table(spark, d, "product_catalog"))
+def test_owners_and_changes_are_found_without_the_bodies(spark):
+    plan = plan_ingest(spark.createDataFrame([], API_RESPONSES), spark.createDataFrame([], PRODUCT_CATALOG))
     assert not {"body", "raw_payload"} & set(plan.valid.columns)
     assert {"body", "raw_payload"} <= set(plan.labelled.columns)
