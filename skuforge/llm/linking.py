@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skuforge.llm.components import components
-from skuforge.llm.storage import saved
+from skuforge.llm.storage import discard, saved
 
 SMALL = 4
 GROWTH = 16
@@ -60,19 +60,29 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], f
     place of further pivots: from rows (bucket, node, component) it returns links that join
     all items of a bucket that similar items connect.
     """
-    members = saved(members.select("bucket", "node").where("bucket is not null and node is not null").distinct(), "members")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = members.join(sizes, "bucket")
+    plain = saved(members.select("bucket", "node").where("bucket is not null and node is not null").distinct(), "members")
+    sizes = plain.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = plain.join(sizes, "bucket")
     fullness = members.groupBy("node").agg(F.sum("size").alias("fullness"))
-    members = saved(members.join(fullness, "node"), "members")
-    first = members.groupBy("bucket").agg(F.max(F.struct("fullness", "node")).alias("first"))
-    members = saved(members.join(first, "bucket").select("bucket", "node", "size", (F.col("first.node") == F.col("node")).alias("is_first")), "members")
+    full = saved(members.join(fullness, "node"), "members")
+    discard(plain)
+    first = full.groupBy("bucket").agg(F.max(F.struct("fullness", "node")).alias("first"))
+    members = saved(full.join(first, "bucket").select("bucket", "node", "size", (F.col("first.node") == F.col("node")).alias("is_first")), "members")
+    discard(full)
 
     def is_pivot(pivots: int) -> Column:
         drawn = F.pmod(F.xxhash64("node", F.lit(7)), F.lit(_SPAN)) * F.col("size") < float(pivots) * _SPAN
         return F.col("is_first") | (F.col("size") <= SMALL) | (drawn if pivots > 1 else F.lit(False))
 
-    open_members = members.withColumn("component", F.col("node"))
+    def joined(groups: DataFrame | None, found: DataFrame) -> DataFrame:
+        """The components after further links; those known so far take the place of the links that made them."""
+        if groups is None:
+            return saved(components(found), "components")
+        grown = saved(components(found.select("u", "v").union(groups.select("node", "component"))), "components")
+        discard(groups)
+        return grown
+
+    open_members, before = members.withColumn("component", F.col("node")), None
     pivots, links, groups = 1, None, None
     while True:
         # Pivots of earlier rounds have met all items of their buckets.
@@ -81,15 +91,21 @@ def link_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame], f
         pairs = fresh.join(chosen, "bucket").where("component <> pivot_component").select(F.least("node", "pivot").alias("u"), F.greatest("node", "pivot").alias("v")).distinct()
         found = saved(verify(pairs), "links")
         links = found if links is None else links.union(found)
-        groups = saved(components(links), "components")
+        groups = joined(groups, found)
         # A bucket is done when all its items were pivots, or are in one component.
         rest = members.where(F.col("size") > max(SMALL, pivots if pivots > 1 else 0))
         named = rest.join(groups.select("node", F.col("component").alias("joined")), "node", "left").withColumn("component", F.coalesce("joined", "node")).drop("joined")
         undone = named.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("bucket")
         open_members = saved(named.join(undone, "bucket"), "members")
-        if open_members.isEmpty():
+        if before is not None:
+            discard(before)
+        before = open_members
+        done = open_members.isEmpty()
+        if finish and not done:
+            found = saved(finish(open_members.select("bucket", "node", "component")), "links")
+            links, groups, done = links.union(found), joined(groups, found), True
+        if done:
+            discard(open_members)
+            discard(members)
             return links, groups
-        if finish:
-            links = links.union(saved(finish(open_members.select("bucket", "node", "component")), "links"))
-            return links, saved(components(links), "components")
         pivots *= GROWTH

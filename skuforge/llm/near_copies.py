@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuforge.llm.linking import link_buckets, tiles
-from skuforge.llm.storage import read, saved, slices, texts_of
+from skuforge.llm.storage import discard, read, saved, slices, texts_of
 from skuforge.llm.words import WordHasher, mix, owner, shingles
 
 SIMILAR = 0.8
@@ -224,6 +224,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
         return tiles(sized).join(features, "node").groupBy("bucket", "tile").applyInArrow(link_tile, "u bigint, v bigint")
 
     _, groups = link_buckets(members, verify, link_rest)
+    for table in (members, features):
+        discard(table)
     classes = nodes.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
     rows = sampled.select("doc_id", "digest").join(classes, "digest").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     sizes = rows.groupBy("class_id").agg(F.count("*").alias("class_size"))

@@ -192,6 +192,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             return sides.where(F.levenshtein("a", "b") <= (1 - SIMILAR) * F.greatest(F.length("a"), F.length("b"))).select("u", "v")
 
         _, groups = link_buckets(variants.select(F.col("key").alias("bucket"), F.col("content").alias("node")), verify)
+        discard(texts)
         named = keepers.join(groups.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
         least = named.groupBy("component").agg(F.min("keep").alias("keep"))
         keepers = named.select("content", "component").join(least, "component").select("content", "keep")
